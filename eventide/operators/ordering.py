@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _OPS = ("sum", "count", "max", "min")
+# Column holding a row's arrival bucket when a caller keeps it for reuse.
+ARRIVAL_BUCKET = "arrival_bucket"
 
 
 def _as_number(col: Column, dtype: str) -> Column:
@@ -71,6 +73,8 @@ def running_aggregates(
     rows_per_bucket: int = 1 << 20,
     max_fine: int = 1 << 19,
     initial: Mapping[str, object] | None = None,
+    bucket_col: str | None = None,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add running aggregate columns to ``df``.
 
@@ -84,12 +88,23 @@ def running_aggregates(
     ``initial`` holds values carried in from earlier input (only without
     keys); they are combined into every row's result. Used by streaming jobs
     that continue a running value across micro-batches.
+
+    With ``keep_bucket`` the arrival bucket stays in the result as
+    ``ARRIVAL_BUCKET``; a later call over the same rows (or a subset, in the
+    same order) can pass it as ``bucket_col`` and skip cutting buckets again.
     """
     for out, (op, _) in aggs.items():
         if op not in _OPS:
             raise ValueError(f"unsupported running aggregate {op!r} for {out!r}")
     keys = list(keys)
     order = list(order)
+    tmp = "__eventide_"
+    in_cols = {}
+    for out, (op, col) in aggs.items():
+        in_cols[out] = F.lit(1) if col is None else F.col(col)
+    if bucket_col is not None:
+        return _finish(df, keys, order, aggs, in_cols, bucket_col, inclusive, initial, keep_bucket)
+
     lead_type = dict(df.dtypes)[order[0]]
     lead_num = _as_number(F.col(order[0]), lead_type)
 
@@ -100,14 +115,13 @@ def running_aggregates(
         empty = df
         for out, (op, _) in aggs.items():
             empty = empty.withColumn(out, F.lit(None).cast("long"))
-        return empty
+        return empty.withColumn(ARRIVAL_BUCKET, F.lit(0).cast("long")) if keep_bucket else empty
 
     fine_rows = max(1, rows_per_bucket // 8)
     n_fine = max(1, min(max_fine, math.ceil(n / fine_rows)))
     width = max(1, math.ceil((hi - lo + 1) / n_fine))
 
-    tmp = "__eventide_"
-    fine, bucket = f"{tmp}fine", f"{tmp}bucket"
+    fine, bucket = f"{tmp}fine", ARRIVAL_BUCKET
     work = df.withColumn(fine, ((lead_num - F.lit(lo)) / F.lit(width)).cast("long"))
 
     # Pack fine ranges into buckets of about rows_per_bucket rows. The map
@@ -118,11 +132,11 @@ def running_aggregates(
     fine_map = fine_counts.select(
         fine, (F.coalesce(before, F.lit(0)) / F.lit(rows_per_bucket)).cast("long").alias(bucket))
     work = work.join(F.broadcast(fine_map), fine).drop(fine)
+    return _finish(work, keys, order, aggs, in_cols, bucket, inclusive, initial, keep_bucket)
 
-    in_cols = {}
-    for out, (op, col) in aggs.items():
-        in_cols[out] = F.lit(1) if col is None else F.col(col)
 
+def _finish(work, keys, order, aggs, in_cols, bucket, inclusive, initial, keep_bucket):
+    tmp = "__eventide_"
     # Aggregates of all earlier buckets of the same key.
     partials = work.groupBy(*keys, bucket).agg(
         *[_partial(op, in_cols[out]).alias(out) for out, (op, _) in aggs.items()])
@@ -157,4 +171,5 @@ def running_aggregates(
         if initial is not None and out in initial and initial[out] is not None:
             value = _combine(op, value, F.lit(initial[out]))
         result = result.withColumn(out, value)
-    return result.drop(bucket, *base_names.values())
+    result = result.drop(*base_names.values())
+    return result if keep_bucket else result.drop(bucket)
