@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,7 +30,13 @@ def configure_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or None when none is set."""
+    """The shared checkpoint folder named by the session, set up for use.
+
+    ``spark.checkpoint.dir`` (or a folder already given to
+    ``SparkContext.setCheckpointDir``) wins. Only a local-mode session, whose
+    executors share the driver's disk, falls back to a fresh local folder;
+    on a cluster an unset folder is an error raised by the caller.
+    """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -37,6 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str | None:
             sc.setCheckpointDir(configured)
         return configured
     current = sc.getCheckpointDir()
+    if current is None and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-checkpoints-"))
+        current = sc.getCheckpointDir()
     return current
 
 
