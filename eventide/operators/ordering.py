@@ -9,7 +9,8 @@ that may hold a third of all rows. Both put an unbounded group into one task.
 `running_aggregates` computes the same values in three bounded steps:
 
 1. Arrival order (the first order column, a number or timestamp) is cut into
-   global *buckets* of about ``rows_per_bucket`` rows. Buckets come from
+   global *buckets* of about ``rows_per_bucket`` rows (by default sized from
+   the row count: at least 50k rows and at most ``max_buckets`` buckets). Buckets come from
    equal-width fine ranges packed by their exact row counts, so a burst of
    arrivals cannot make one bucket huge. The fine-to-bucket map has at most
    ``max_fine`` rows, so broadcasting it is safe by construction.
@@ -70,11 +71,13 @@ def running_aggregates(
     aggs: Mapping[str, tuple[str, str | None]],
     *,
     inclusive: bool = True,
-    rows_per_bucket: int = 1 << 20,
+    rows_per_bucket: int | None = None,
+    max_buckets: int = 1 << 16,
     max_fine: int = 1 << 19,
     initial: Mapping[str, object] | None = None,
     bucket_col: str | None = None,
     keep_bucket: bool = False,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregate columns to ``df``.
 
@@ -92,6 +95,10 @@ def running_aggregates(
     With ``keep_bucket`` the arrival bucket stays in the result as
     ``ARRIVAL_BUCKET``; a later call over the same rows (or a subset, in the
     same order) can pass it as ``bucket_col`` and skip cutting buckets again.
+
+    ``stats_from`` is a cheaper superset of ``df`` (for example the raw table
+    it was derived from) with the same first order column; buckets are then
+    sized from it, which avoids running ``df``'s whole plan once more.
     """
     for out, (op, _) in aggs.items():
         if op not in _OPS:
@@ -108,8 +115,9 @@ def running_aggregates(
     lead_type = dict(df.dtypes)[order[0]]
     lead_num = _as_number(F.col(order[0]), lead_type)
 
-    stats = df.agg(F.min(lead_num).alias("lo"), F.max(lead_num).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
+    sized = df if stats_from is None else stats_from
+    stats = sized.agg(F.min(lead_num).alias("lo"), F.max(lead_num).alias("hi"),
+                      F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n:
         empty = df
@@ -117,6 +125,10 @@ def running_aggregates(
             empty = empty.withColumn(out, F.lit(None).cast("long"))
         return empty.withColumn(ARRIVAL_BUCKET, F.lit(0).cast("long")) if keep_bucket else empty
 
+    if rows_per_bucket is None:
+        # Enough buckets to spread the work, few enough that the per-bucket
+        # tables stay small: at least 50k rows per bucket, at most max_buckets.
+        rows_per_bucket = max(50_000, math.ceil(n / max_buckets))
     fine_rows = max(1, rows_per_bucket // 8)
     n_fine = max(1, min(max_fine, math.ceil(n / fine_rows)))
     width = max(1, math.ceil((hi - lo + 1) / n_fine))

@@ -42,12 +42,15 @@ def _shrink(counts: pd.DataFrame, group: list[str], item: str, k: int) -> pd.Dat
     return merged.loc[merged["cnt"] > 0, group + [item, "cnt"]]
 
 
-def heavy_hitters(df: DataFrame, group: Sequence[str], item: str, k: int) -> DataFrame:
+def heavy_hitters(df: DataFrame, group: Sequence[str], item: str, k: int,
+                  buffer_rows: int = 500_000) -> DataFrame:
     """Estimated counts of the frequent ``item`` values per ``group``.
 
     Returns ``(*group, item, est_count)`` where each estimate is at most the
     true count and at most ``T/(k+1)`` below it (``T`` = rows of the group),
-    and every item whose count exceeds ``T/(k+1)`` is present.
+    and every item whose count exceeds ``T/(k+1)`` is present. Each task
+    buffers up to ``buffer_rows`` input rows between merges, so its memory is
+    bounded by the buffer plus ``k`` counters per group.
     """
     group = list(group)
     whole = not group
@@ -63,16 +66,28 @@ def heavy_hitters(df: DataFrame, group: Sequence[str], item: str, k: int) -> Dat
         + [T.StructField("cnt", T.LongType(), False)])
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({c: pd.Series(dtype="object") for c in cols})
-        summary["cnt"] = pd.Series(dtype="int64")
+        summary = None
+        pending: list[pd.DataFrame] = []
+        held = 0
+
+        def merge(summary, pending):
+            chunk = pd.concat(pending, ignore_index=True)
+            exact = chunk.groupby(cols, sort=False, dropna=False).size().rename("cnt").reset_index()
+            both = exact if summary is None else pd.concat([summary, exact], ignore_index=True)
+            both = both.groupby(cols, sort=False, dropna=False)["cnt"].sum().reset_index()
+            return _shrink(both, group, item, k)
+
         for batch in batches:
             if batch.empty:
                 continue
-            exact = batch.groupby(cols, sort=False, dropna=False).size().rename("cnt").reset_index()
-            both = pd.concat([summary, exact], ignore_index=True)
-            both = both.groupby(cols, sort=False, dropna=False)["cnt"].sum().reset_index()
-            summary = _shrink(both, group, item, k)
-        if not summary.empty:
+            pending.append(batch)
+            held += len(batch)
+            if held >= buffer_rows:
+                summary = merge(summary, pending)
+                pending, held = [], 0
+        if pending:
+            summary = merge(summary, pending)
+        if summary is not None and not summary.empty:
             summary["cnt"] = summary["cnt"].astype("int64")
             yield summary[cols + ["cnt"]]
 

@@ -55,9 +55,15 @@ def timed_records(messages: DataFrame) -> DataFrame:
                        F.col("create_time").alias("event_ms"), F.col("id").alias("value"))
 
 
-def route_lateness(records: DataFrame, carried_max_ms: int | None = None) -> DataFrame:
-    """Classify, sum and label timed records (all columns of the router)."""
-    cls = L.classify(records, "event_ms", ARRIVAL, LATE_WINDOW_MS, LATE_DELAY_MS, LATENESS_MS, carried_max_ms)
+def route_lateness(records: DataFrame, carried_max_ms: int | None = None,
+                   messages: DataFrame | None = None) -> DataFrame:
+    """Classify, sum and label timed records (all columns of the router).
+
+    ``messages``, the raw topic the records came from, sizes arrival buckets.
+    """
+    sized = None if messages is None else messages.select("timestamp")
+    cls = L.classify(records, "event_ms", ARRIVAL, LATE_WINDOW_MS, LATE_DELAY_MS, LATENESS_MS, carried_max_ms,
+                     stats_from=sized)
     summed = L.with_trigger_sums(cls, "key", "value", ARRIVAL)
     return summed.withColumn("label", F.when(F.col("status") != L.TOO_LATE, L.window_label()))
 
@@ -163,7 +169,8 @@ def entity_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def routed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return route_lateness(timed_records(read_table(spark, base_dir, "entity_messages")))
+    msgs = read_table(spark, base_dir, "entity_messages")
+    return route_lateness(timed_records(msgs), messages=msgs)
 
 
 def late_event_router(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,8 +182,9 @@ def late_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def watermark_trace(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs = timed_records(read_table(spark, base_dir, "entity_messages"))
-    traced = L.with_watermark_before(recs, "event_ms", ARRIVAL, LATE_DELAY_MS)
+    msgs = read_table(spark, base_dir, "entity_messages")
+    traced = L.with_watermark_before(timed_records(msgs), "event_ms", ARRIVAL, LATE_DELAY_MS,
+                                     stats_from=msgs.select("timestamp"))
     return traced.select("partition", "offset", "key", "event_ms", "max_ms", "watermark_before")
 
 

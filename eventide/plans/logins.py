@@ -169,21 +169,28 @@ def recipient_check(spark: SparkSession, base_dir: str) -> DataFrame:
                       is_valid_mail(recipient).alias("recipient_valid"))
 
 
-def running_age(logins_df: DataFrame) -> DataFrame:
-    """Running count, sum, min and max of age per address in delivery order."""
+def running_age(logins_df: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """Running count, sum, min and max of age per address in delivery order.
+
+    ``messages``, the raw deliveries the logins came from, sizes the arrival
+    buckets cheaply when given.
+    """
     return running_aggregates(
         logins_df.select("delivery_seq", "address", "age"), ["address"], ["delivery_seq"],
         {"running_count": ("count", "age"), "running_age": ("sum", "age"),
-         "running_min": ("min", "age"), "running_max": ("max", "age")})
+         "running_min": ("min", "age"), "running_max": ("max", "age")},
+        stats_from=None if messages is None else messages.select("delivery_seq"))
 
 
 def login_address_running_age(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = running_age(logins(read_table(spark, base_dir, "login_messages")))
+    msgs = read_table(spark, base_dir, "login_messages")
+    run = running_age(logins(msgs), msgs)
     return run.select("delivery_seq", "address", "age", F.col("running_age").cast("long"))
 
 
 def address_running_age_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = running_age(logins(read_table(spark, base_dir, "login_messages")))
+    msgs = read_table(spark, base_dir, "login_messages")
+    run = running_age(logins(msgs), msgs)
     avg = F.when(F.col("running_count") > 0, F.col("running_age").cast("double") / F.col("running_count"))
     return run.select("delivery_seq", "address", "age", F.col("running_count").cast("long"),
                       F.col("running_min").cast("int"), F.col("running_max").cast("int"),
