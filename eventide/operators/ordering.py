@@ -20,6 +20,12 @@ that may hold a third of all rows. Both put an unbounded group into one task.
 3. A window partitioned by (key, bucket) finishes the running value inside
    the bucket. A group there never exceeds one bucket, whatever the key skew.
 
+The plan adapts to the data: the same job that finds the arrival bounds also
+measures the largest group. When every group fits in one bucket, a plain
+window partitioned by the keys is already bounded and the bucket tables are
+skipped; only inputs with a group larger than a bucket (a hot key, or the
+whole table when there are no keys) pay for the three steps.
+
 Only associative operations (sum, count, min, max) are offered; averages are
 derived from sum and count.
 """
@@ -116,8 +122,17 @@ def running_aggregates(
     lead_num = _as_number(F.col(order[0]), lead_type)
 
     sized = df if stats_from is None else stats_from
-    stats = sized.agg(F.min(lead_num).alias("lo"), F.max(lead_num).alias("hi"),
-                      F.count(F.lit(1)).alias("n")).first()
+    if keys and stats_from is None:
+        # One job gives the bounds and the size of the largest key group.
+        per_key = sized.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"), F.min(lead_num).alias("lo"),
+                                           F.max(lead_num).alias("hi"))
+        stats = per_key.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("c").alias("n"),
+                            F.max("c").alias("largest")).first()
+        largest = stats["largest"]
+    else:
+        stats = sized.agg(F.min(lead_num).alias("lo"), F.max(lead_num).alias("hi"),
+                          F.count(F.lit(1)).alias("n")).first()
+        largest = None if keys else stats["n"]
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if not n:
         empty = df
@@ -129,6 +144,12 @@ def running_aggregates(
         # Enough buckets to spread the work, few enough that the per-bucket
         # tables stay small: at least 50k rows per bucket, at most max_buckets.
         rows_per_bucket = max(50_000, math.ceil(n / max_buckets))
+    if largest is not None and largest <= rows_per_bucket:
+        # Every group already fits in one bucket: a plain window partitioned by
+        # the keys is bounded, and needs no bucket tables.
+        work = df.withColumn(ARRIVAL_BUCKET, F.lit(0).cast("long"))
+        return _finish(work, keys, order, aggs, in_cols, ARRIVAL_BUCKET, inclusive, initial, keep_bucket,
+                       with_prior=False)
     fine_rows = max(1, rows_per_bucket // 8)
     n_fine = max(1, min(max_fine, math.ceil(n / fine_rows)))
     width = max(1, math.ceil((hi - lo + 1) / n_fine))
@@ -147,8 +168,20 @@ def running_aggregates(
     return _finish(work, keys, order, aggs, in_cols, bucket, inclusive, initial, keep_bucket)
 
 
-def _finish(work, keys, order, aggs, in_cols, bucket, inclusive, initial, keep_bucket):
+def _finish(work, keys, order, aggs, in_cols, bucket, inclusive, initial, keep_bucket, with_prior=True):
     tmp = "__eventide_"
+    if not with_prior:
+        frame_end = 0 if inclusive else -1
+        w = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+        result = work
+        for out, (op, _) in aggs.items():
+            value = _partial(op, in_cols[out]).over(w)
+            if op == "count":
+                value = F.coalesce(value, F.lit(0))
+            if initial is not None and out in initial and initial[out] is not None:
+                value = _combine(op, value, F.lit(initial[out]))
+            result = result.withColumn(out, value)
+        return result if keep_bucket else result.drop(bucket)
     # Aggregates of all earlier buckets of the same key.
     partials = work.groupBy(*keys, bucket).agg(
         *[_partial(op, in_cols[out]).alias(out) for out, (op, _) in aggs.items()])
