@@ -36,21 +36,27 @@ OUTBOX_SCHEMA = T.StructType([
     T.StructField("recipient_valid", T.BooleanType()), T.StructField("message", T.StringType())])
 
 
-class LoginMonitorStream:
-    def __init__(self, spark: SparkSession, read_history: Callable[[], DataFrame], outbox: str,
-                 quarantine: str, state_dir: str, horizon_ms: int = REDELIVERY_HORIZON_MS):
-        self.spark = configure_session(spark)
-        self.read_history = read_history
-        self.outbox, self.quarantine = outbox, quarantine
+class RedeliveryFilter:
+    """Drops redeliveries across micro-batches with a versioned table of seen ids."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, horizon_ms: int = REDELIVERY_HORIZON_MS):
+        self.spark = spark
         self.seen = VersionedTable(spark, f"{state_dir}/seen", SEEN_SCHEMA)
         self.horizon_us = horizon_ms * 1000
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._process(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def kept(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self._drop_redeliveries(batch, self.seen.latest_before(batch_id))
+
+    def commit(self, batch: DataFrame, batch_id: int) -> None:
+        """Save the seen ids after ``batch``, forgetting ids older than the horizon."""
+        seen = self.seen.latest_before(batch_id)
+        newest = batch.agg(F.max(F.unix_micros("delivered_at")).alias("m")).first()["m"]
+        fresh = (batch.filter(F.col("correlation_id").isNotNull())
+                 .groupBy("correlation_id").agg(F.max(F.unix_micros("delivered_at")).alias("last_us")))
+        merged = seen.unionByName(fresh).groupBy("correlation_id").agg(F.max("last_us").alias("last_us"))
+        if newest is not None:
+            merged = merged.filter(F.col("last_us") >= F.lit(newest - self.horizon_us))
+        self.seen.save(merged, batch_id)
 
     def _drop_redeliveries(self, batch: DataFrame, seen: DataFrame) -> DataFrame:
         with_id = batch.filter(F.col("correlation_id").isNotNull()).withColumn(
@@ -64,9 +70,25 @@ class LoginMonitorStream:
         cols = batch.columns
         return kept.select(*cols).unionByName(batch.filter(F.col("correlation_id").isNull()).select(*cols))
 
+
+
+class LoginMonitorStream:
+    def __init__(self, spark: SparkSession, read_history: Callable[[], DataFrame], outbox: str,
+                 quarantine: str, state_dir: str, horizon_ms: int = REDELIVERY_HORIZON_MS):
+        self.spark = configure_session(spark)
+        self.read_history = read_history
+        self.outbox, self.quarantine = outbox, quarantine
+        self.redeliveries = RedeliveryFilter(spark, state_dir, horizon_ms)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.seen.latest_before(batch_id)
-        kept = self._drop_redeliveries(batch, seen)
+        kept = self.redeliveries.kept(batch, batch_id)
         decoded = decoded_logins(kept).persist()
         write_batch(decoded.filter(~F.col("is_valid")).select("delivery_seq", "correlation_id",
                                                                "delivered_at", "body"),
@@ -74,14 +96,7 @@ class LoginMonitorStream:
         alerts = new_location_alerts(decoded.filter(F.col("is_valid")), self.read_history())
         write_batch(alerts, self.outbox, batch_id)
         decoded.unpersist()
-
-        newest = batch.agg(F.max(F.unix_micros("delivered_at")).alias("m")).first()["m"]
-        fresh = (batch.filter(F.col("correlation_id").isNotNull())
-                 .groupBy("correlation_id").agg(F.max(F.unix_micros("delivered_at")).alias("last_us")))
-        merged = seen.unionByName(fresh).groupBy("correlation_id").agg(F.max("last_us").alias("last_us"))
-        if newest is not None:
-            merged = merged.filter(F.col("last_us") >= F.lit(newest - self.horizon_us))
-        self.seen.save(merged, batch_id)
+        self.redeliveries.commit(batch, batch_id)
 
     def alerts(self) -> DataFrame:
         return read_output(self.spark, self.outbox, OUTBOX_SCHEMA)
