@@ -21,10 +21,10 @@ that may hold a third of all rows. Both put an unbounded group into one task.
    the bucket. A group there never exceeds one bucket, whatever the key skew.
 
 The plan adapts to the data: the same job that finds the arrival bounds also
-measures the largest group. When every group fits in one bucket, a plain
-window partitioned by the keys is already bounded and the bucket tables are
-skipped; only inputs with a group larger than a bucket (a hot key, or the
-whole table when there are no keys) pay for the three steps.
+measures the largest key group. When every group has at most 2^20 rows, a
+plain window partitioned by the keys is already bounded and the bucket tables
+are skipped; only inputs with a larger group (a hot key, or the whole table
+when there are no keys) pay for the three steps.
 
 Only associative operations (sum, count, min, max) are offered; averages are
 derived from sum and count.
@@ -140,13 +140,16 @@ def running_aggregates(
             empty = empty.withColumn(out, F.lit(None).cast("long"))
         return empty.withColumn(ARRIVAL_BUCKET, F.lit(0).cast("long")) if keep_bucket else empty
 
+    # Largest group one task may sort in a plain keyed window.
+    group_limit = rows_per_bucket or (1 << 20)
     if rows_per_bucket is None:
-        # Enough buckets to spread the work, few enough that the per-bucket
-        # tables stay small: at least 50k rows per bucket, at most max_buckets.
+        # Enough buckets to spread the work over tasks, few enough that the
+        # bucket tables stay small: at least 50k rows, at most max_buckets.
         rows_per_bucket = max(50_000, math.ceil(n / max_buckets))
-    if largest is not None and largest <= rows_per_bucket:
-        # Every group already fits in one bucket: a plain window partitioned by
-        # the keys is bounded, and needs no bucket tables.
+    if largest is not None and (largest <= group_limit if keys else largest <= rows_per_bucket):
+        # Every group fits in one task: a plain window partitioned by the keys
+        # is bounded and needs no bucket tables. (Without keys the one group is
+        # the whole input, so this only applies to inputs of one bucket.)
         work = df.withColumn(ARRIVAL_BUCKET, F.lit(0).cast("long"))
         return _finish(work, keys, order, aggs, in_cols, ARRIVAL_BUCKET, inclusive, initial, keep_bucket,
                        with_prior=False)
