@@ -33,14 +33,15 @@ TOP_N = 3
 BEHAVIORS = ("pv", "cart", "fav", "buy")
 
 
-def with_arrival_watermark(behavior: DataFrame) -> DataFrame:
+def with_arrival_watermark(behavior: DataFrame, order=("seq",)) -> DataFrame:
     """Add ``event_ms`` and ``prev_max_ms``, the largest event time of earlier lines.
 
     Every line counts towards ``prev_max_ms`` whatever its behaviour, as the
-    watermark in the source job advances on every record.
+    watermark in the source job advances on every record. ``order`` names
+    the columns giving arrival order.
     """
     df = behavior.withColumn("event_ms", F.col("ts_sec") * F.lit(1000))
-    return running_aggregates(df, [], ["seq"], {"prev_max_ms": ("max", "event_ms")}, inclusive=False)
+    return running_aggregates(df, [], list(order), {"prev_max_ms": ("max", "event_ms")}, inclusive=False)
 
 
 def open_windows(arrivals: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
@@ -49,9 +50,9 @@ def open_windows(arrivals: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int =
 
 
 def count_item_windows(behavior: DataFrame, behaviors=("pv",), size_ms: int = WINDOW_MS,
-                       slide_ms: int = SLIDE_MS) -> DataFrame:
+                       slide_ms: int = SLIDE_MS, order=("seq",)) -> DataFrame:
     """Counted rows per (window, item) for lines whose behaviour is one of ``behaviors``."""
-    lines = with_arrival_watermark(behavior.select("seq", "ts_sec", "item_id", "behavior"))
+    lines = with_arrival_watermark(behavior.select(*order, "ts_sec", "item_id", "behavior"), order)
     lines = lines.filter(F.col("behavior").isin(list(behaviors)))
     win = open_windows(lines, size_ms, slide_ms)
     counts = win.groupBy("window_start_ms", "window_end_ms", "item_id").agg(
@@ -59,9 +60,9 @@ def count_item_windows(behavior: DataFrame, behaviors=("pv",), size_ms: int = WI
     return with_window_bounds(counts).select("window_start", "window_end", "item_id", "view_count")
 
 
-def rank_hot_items(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
+def rank_hot_items(behavior: DataFrame, n: int = TOP_N, order=("seq",)) -> DataFrame:
     """Top ``n`` items by counted views per window, ties by item id."""
-    counts = count_item_windows(behavior)
+    counts = count_item_windows(behavior, order=order)
     ranked = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_start", "window_end", "rank", "item_id", "view_count")
 
@@ -175,6 +176,22 @@ def estimate_hot_items(behavior: DataFrame, n: int = TOP_N, counters: int = 200)
                          F.col("est_count").cast("long"))
 
 
+def run_hot_items_job(spark: SparkSession, csv_path: str, output: str, quarantine: str) -> DataFrame:
+    """The leaderboard job over a headerless CSV log, as the source job runs it.
+
+    Reads the log with the fixed field order, sets malformed lines aside in
+    ``quarantine``, takes arrival order from the files' order and line
+    positions, and writes the ranked rows to ``output`` (parquet).
+    """
+    from eventide.sources.csv import read_behavior_csv
+
+    rows, bad = read_behavior_csv(spark, csv_path, with_arrival=True)
+    bad.write.mode("overwrite").parquet(quarantine)
+    top = rank_hot_items(rows, order=("arrival_block", "arrival_row"))
+    top.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 # Query entry points: each reads the landed clickstream under ``base_dir``.
 
 def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,15 +33,49 @@ def _parse(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("__ok", F.coalesce(ok, F.lit(False)))
 
 
-def read_behavior_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of the log and the quarantined lines ``(value)`` that did not parse."""
+def read_behavior_csv(spark: SparkSession, path: str, with_arrival: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Rows of the log and the quarantined lines ``(raw_line)`` that did not parse.
+
+    With ``with_arrival`` each row also gets its position in the log:
+    ``arrival_block`` (the file's place in name order, and the offset of the
+    file split holding the line) and ``arrival_row`` (rising with the line's
+    place inside that split). Together they order lines as the files list
+    them, which is the arrival order of a log landed in named chunks.
+    """
     configure_session(spark)
-    parsed = _parse(spark.read.text(path))
-    rows = parsed.filter("__ok").select(*[F.col(f"__row.{f.name}").alias(f.name) for f in BEHAVIOR_CSV.fields])
-    bad = parsed.filter(~F.col("__ok")).select(F.col("value").alias("raw_line"))
+    lines = spark.read.text(path)
+    if with_arrival:
+        lines = _with_arrival_order(spark, lines, path)
+    parsed = _parse(lines)
+    extra = ["arrival_block", "arrival_row"] if with_arrival else []
+    rows = parsed.filter("__ok").select(*[F.col(f"__row.{f.name}").alias(f.name) for f in BEHAVIOR_CSV.fields],
+                                        *extra)
+    bad = parsed.filter(~F.col("__ok")).select(F.col("value").alias("raw_line"), *extra)
     return rows, bad
 
 
+def _list_files(spark: SparkSession, path: str) -> list[str]:
+    """Data file names under ``path`` in name order, from the file system listing."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")):
+            names.append(name)
+    return sorted(names)
+
+
+def _with_arrival_order(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    names = _list_files(spark, path)
+    # Split offsets stay below 2^40 bytes per file; the file index goes above.
+    index = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("_metadata.file_name"))
+    block = (index.cast("long") * F.lit(1 << 40)) + F.col("_metadata.file_block_start")
+    return lines.select("value", block.alias("arrival_block"),
+                        F.monotonically_increasing_id().alias("arrival_row"))
+
+
 def write_behavior_csv(df: DataFrame, path: str) -> None:
     """Write behaviour rows as headerless CSV in the log's field order.
 
