@@ -10,7 +10,10 @@ totals, open windows, dedup keys) therefore writes
   committed version below ``n``, so a replay starts from the same state.
 
 A version counts as committed when the writer's ``_SUCCESS`` marker exists.
-Paths go through the Hadoop FileSystem API, so any shared store works.
+Paths go through the Hadoop FileSystem API, so any shared store works. A
+table deletes the versions it wrote itself earlier in the same run, keeping
+the two newest, so state does not pile up in a long-running stream; versions
+left by earlier runs are never touched.
 """
 
 from __future__ import annotations
@@ -36,10 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class VersionedTable:
     """One logical table whose content is saved once per micro-batch."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keep: int = 2):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keep = keep
+        self._written: list[int] = []
 
     def _versions(self) -> list[int]:
         fs, p = _fs(self.spark, self.root)
@@ -69,6 +74,12 @@ class VersionedTable:
     def save(self, df: DataFrame, batch_id: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.root}/v={batch_id}")
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        while len(self._written) > self.keep:
+            old = self._written.pop(0)
+            fs, p = _fs(self.spark, f"{self.root}/v={old}")
+            fs.delete(p, True)
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int | str, fmt: str = "parquet") -> None:
