@@ -39,3 +39,19 @@ def agent_tree_roots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def agent_subtree_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return subtree_sizes(read_table(spark, base_dir, "agents"))
+
+
+def run_parent_map_sync(spark: SparkSession, url: str, table: str, factory, properties: dict | None = None,
+                        **partitioning) -> None:
+    """Mirror the agent table of a relational database into a key-value store.
+
+    Reads only ``id`` and ``parent_id`` (split over executors when
+    ``partitioning`` options of `read_jdbc` are given), upserts one key per
+    agent with a parent and deletes the keys of roots. Upserts and deletes are
+    idempotent, so a rerun leaves the store unchanged.
+    """
+    from eventide.sinks.keyvalue import sync_key_values
+    from eventide.sources.jdbc import read_jdbc
+
+    agents = read_jdbc(spark, url, table, ["id", "parent_id"], properties=properties, **partitioning)
+    sync_key_values(parent_entries(agents), parent_deletions(agents), factory)
