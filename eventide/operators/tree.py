@@ -59,8 +59,8 @@ def _walk(linked: DataFrame) -> tuple[DataFrame, int]:
         terminal.alias("done"),
         F.when(F.col("parent_id").isNull(), F.lit(ROOT)).otherwise(F.lit(DANGLING)).alias("kind"))
     state = _cut(state)
-    total = state.count()
-    active = state.filter(~F.col("done")).count()
+    counts = state.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("done")).alias("a")).first()
+    total, active = counts["n"], counts["a"]
     targets = None
     rounds = 0
     limit = 2 * (math.ceil(math.log2(max(total, 2))) + 2)
@@ -100,18 +100,29 @@ def resolve_roots(agents: DataFrame) -> DataFrame:
 
 
 def _cycle_labels(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """Smallest member id of each member's cycle, by min-doubling around it."""
+    """Smallest member id of each member's cycle, by min-doubling around it.
+
+    After round r a label is the minimum over the next 2^r + 1 members. Ids
+    are unique, so a round in which no label changes means every window
+    already holds its cycle's minimum.
+    """
     succ = linked.select(F.col("id").alias("s_id"), F.col("parent").alias("s_next"))
     state = (members.join(succ, F.col("id") == F.col("s_id"))
              .select("id", F.col("s_next").alias("nxt"),
                      F.least(F.col("id"), F.col("s_next")).alias("label")))
     state = _cut(state)
     n = state.count()
+    if n == 0:
+        return state.select("id", "label")
     for _ in range(max(1, math.ceil(math.log2(max(n, 2)))) + 1):
         other = state.select(F.col("id").alias("o_id"), F.col("nxt").alias("o_nxt"),
                              F.col("label").alias("o_label"))
         state = _cut(state.join(other, F.col("nxt") == F.col("o_id")).select(
-            "id", F.col("o_nxt").alias("nxt"), F.least(F.col("label"), F.col("o_label")).alias("label")))
+            "id", F.col("o_nxt").alias("nxt"), F.least(F.col("label"), F.col("o_label")).alias("label"),
+            (F.col("o_label") < F.col("label")).alias("changed")))
+        if state.filter(F.col("changed")).limit(1).count() == 0:
+            break
+        state = state.drop("changed")
     return state.select("id", "label")
 
 
