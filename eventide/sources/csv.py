@@ -68,12 +68,15 @@ def _list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def _with_arrival_order(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    names = _list_files(spark, path)
+    # The listing is metadata: one row per file, so broadcasting it is safe.
+    files = spark.createDataFrame(list(enumerate(_list_files(spark, path))), "file_index long, file_name string")
+    tagged = lines.select("value", F.col("_metadata.file_name").alias("file_name"),
+                          F.col("_metadata.file_block_start").alias("block_start"),
+                          F.monotonically_increasing_id().alias("arrival_row"))
     # Split offsets stay below 2^40 bytes per file; the file index goes above.
-    index = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("_metadata.file_name"))
-    block = (index.cast("long") * F.lit(1 << 40)) + F.col("_metadata.file_block_start")
-    return lines.select("value", block.alias("arrival_block"),
-                        F.monotonically_increasing_id().alias("arrival_row"))
+    block = F.col("file_index") * F.lit(1 << 40) + F.col("block_start")
+    return tagged.join(F.broadcast(files), "file_name").select("value", block.alias("arrival_block"),
+                                                                 "arrival_row")
 
 
 def write_behavior_csv(df: DataFrame, path: str) -> None:
