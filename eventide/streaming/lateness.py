@@ -110,14 +110,19 @@ class LateEventRouterStream:
 
 def run_late_event_router_stream(spark: SparkSession, source: str, accepted_out: str, late_out: str,
                                  checkpoint: str, state_dir: str, *, files_per_batch: int | None = None,
-                                 topic: str = "entity-timed") -> LateEventRouterStream:
-    """Run the router over landed topic files (oldest first) of ``topic``."""
+                                 topic: str = "entity-timed", live_every: str | None = None):
+    """Run the router over landed topic files (oldest first) of ``topic``.
+
+    With ``live_every`` the query keeps running with that trigger and the
+    running query is returned; otherwise the available input is processed.
+    """
     job = LateEventRouterStream(spark, accepted_out, late_out, state_dir)
     reader = spark.readStream.schema(TOPIC_MESSAGES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source).filter(F.col("topic") == topic)
-    query = (stream.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(job.process).trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(job.process)
+    if live_every:
+        return writer.trigger(processingTime=live_every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
     return job

@@ -95,13 +95,16 @@ class HotItemsStream:
 
 
 def run_hot_items_stream(spark: SparkSession, source: str, output: str, checkpoint: str, state_dir: str,
-                         *, files_per_batch: int | None = None, end_of_input: bool = True) -> DataFrame:
+                         *, files_per_batch: int | None = None, end_of_input: bool = True,
+                         live_every: str | None = None):
     """Run the live leaderboard over landed parquet files of the clickstream.
 
     Files are read oldest first and must hold lines in arrival order. With
     ``end_of_input`` every window still open after the available input is
     emitted; without it the open windows stay in the state, and a later call
-    with the same checkpoint resumes with the files added since.
+    with the same checkpoint resumes with the files added since. With
+    ``live_every`` (for example ``"1 second"``) the query keeps running with
+    that trigger and the running query is returned.
     """
     job = HotItemsStream(spark, output, state_dir)
     reader = spark.readStream.schema(USER_BEHAVIOR)
@@ -109,6 +112,8 @@ def run_hot_items_stream(spark: SparkSession, source: str, output: str, checkpoi
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(job.process)
+    if live_every:
+        return writer.trigger(processingTime=live_every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if end_of_input:
