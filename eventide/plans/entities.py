@@ -112,12 +112,9 @@ def odd_sums(rows: DataFrame, extra_keys=()) -> DataFrame:
                                              F.count(F.lit(1)).alias("rows"))
 
 
-def entity_sums_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    return odd_sums(sync_rows(read_table(spark, base_dir, "entity_messages")))
-
-
 def odd_id_sums(spark: SparkSession, base_dir: str) -> DataFrame:
-    return entity_sums_by_id(spark, base_dir).select("id", "id_sum", "rows")
+    """Sum and count of ids per odd id over decoded sync-topic entities."""
+    return odd_sums(sync_rows(read_table(spark, base_dir, "entity_messages"))).select("id", "id_sum", "rows")
 
 
 def odd_id_sums_per_second(spark: SparkSession, base_dir: str) -> DataFrame:

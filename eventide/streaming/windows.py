@@ -59,8 +59,7 @@ class TumblingWindowStream:
         # Sums of partials; a key column may be null, and groupBy keeps nulls as one key.
         both = a.unionByName(b)
         return both.groupBy(*self.keys, "start_ms").agg(
-            *[(F.sum(out) if op == "sum" else F.sum(out)).cast("long").alias(out)
-              for out, (op, _) in self.aggs.items()])
+            *[F.sum(out).cast("long").alias(out) for out in self.aggs])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import functions as F
 
 from eventide.plans.behavior import approx_hot_items, approx_unique_visitors, item_view_counts
@@ -60,4 +58,3 @@ def test_approx_unique_visitors(spark, odd):
             errs.append(abs(e - x) / x)
     assert max(errs) <= 0.15
     assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
-    assert Counter(type(v) for v in errs)
