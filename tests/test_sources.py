@@ -44,3 +44,20 @@ def test_publish_to_topic_files(spark, scratch, odd):
     assert back.count() == out.count()
     sample = back.first()
     assert json.loads(bytes(sample["value"]).decode("utf-8"))["id"] == int(bytes(sample["key"]).decode("utf-8"))
+
+
+def test_line_files_through_the_sliding_word_stream(spark, scratch):
+    from eventide.streaming.words import run_sliding_word_count_stream
+
+    # Made-up lines in four landed files, each stamped with its landing second.
+    os.makedirs(f"{scratch}/lines")
+    texts = ["a b", "b\tc  ", "", "a a\nz"]
+    for i, text in enumerate(texts):
+        path = f"{scratch}/lines/f{i}.txt"
+        with open(path, "w") as fh:
+            fh.write(text + "\n")
+        os.utime(path, (1_700_000_000 + 2 * i, 1_700_000_000 + 2 * i))
+    stream = line_stream(spark, f"{scratch}/lines", files_per_batch=1)
+    got = run_sliding_word_count_stream(spark, stream, f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/state")
+    batch = count_words_sliding(read_lines(spark, f"{scratch}/lines").withColumn("line_id", F.lit(0)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
