@@ -27,11 +27,15 @@ def _finish(finished: DataFrame, batch_id) -> DataFrame:
 
 def run_edit_volume_stream(spark: SparkSession, source: str, output: str, checkpoint: str, state_dir: str,
                            *, files_per_batch: int | None = None, end_of_input: bool = True,
-                           time_col: str = "ingest_ts") -> DataFrame:
-    """Net bytes and edits per user and window over landed edit files."""
+                           time_col: str = "ingest_ts", fmt: str = "parquet") -> DataFrame:
+    """Net bytes and edits per user and window over landed edit files.
+
+    ``fmt`` is the landed format (``parquet`` or ``json`` lines), read with
+    the edit feed's fixed schema either way.
+    """
     job = TumblingWindowStream(spark, time_col, EDIT_WINDOW_MS, ["user"],
                                {"byte_sum": ("sum", "byte_diff"), "edits": ("count", None)},
                                [T.StructField("user", T.StringType())], output, state_dir, _finish)
     run_window_stream(spark, job, source, PAGE_EDITS, checkpoint,
-                      files_per_batch=files_per_batch, end_of_input=end_of_input)
+                      files_per_batch=files_per_batch, end_of_input=end_of_input, fmt=fmt)
     return job.result(OUTPUT_SCHEMA)

@@ -61,3 +61,18 @@ def test_line_files_through_the_sliding_word_stream(spark, scratch):
     got = run_sliding_word_count_stream(spark, stream, f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/state")
     batch = count_words_sliding(read_lines(spark, f"{scratch}/lines").withColumn("line_id", F.lit(0)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_edit_feed_landed_as_json(spark, scratch, sf0001):
+    from eventide.plans.edits import edit_volume_per_user
+    from eventide.streaming.edits import run_edit_volume_stream
+
+    edits = read_table(spark, sf0001, "page_edits")
+    edits.repartitionByRange(3, "edit_id").write.json(f"{scratch}/feed")
+    # Land the files oldest first, in arrival order, as the stream expects.
+    parts = sorted(f for f in os.listdir(f"{scratch}/feed") if f.startswith("part-"))
+    for i, name in enumerate(parts):
+        os.utime(f"{scratch}/feed/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    got = run_edit_volume_stream(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt",
+                                 f"{scratch}/state", files_per_batch=1, fmt="json")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, edit_volume_per_user(spark, sf0001).collect()))
