@@ -186,9 +186,9 @@ def run_hot_items_job(spark: SparkSession, csv_path: str, output: str, quarantin
     from eventide.sources.csv import read_behavior_csv
 
     rows, bad = read_behavior_csv(spark, csv_path, with_arrival=True)
-    bad.write.mode("overwrite").parquet(quarantine)
+    bad.write.parquet(quarantine)
     top = rank_hot_items(rows, order=("arrival_block", "arrival_row"))
-    top.write.mode("overwrite").parquet(output)
+    top.write.parquet(output)
     return spark.read.parquet(output)
 
 

@@ -206,13 +206,13 @@ def run_entity_decode_job(spark: SparkSession, base_dir: str, output: str, quara
     """Write decoded entities to ``output`` and undecodable messages, raw bytes kept, to ``quarantine``."""
     msgs = read_table(spark, base_dir, "entity_messages")
     decoded(msgs).filter(F.col("is_valid")).select("topic", "partition", "offset", *ENTITY_FIELDS) \
-        .write.mode("overwrite").parquet(output)
-    quarantined(msgs).write.mode("overwrite").parquet(quarantine)
+        .write.parquet(output)
+    quarantined(msgs).write.parquet(quarantine)
 
 
 def run_late_event_router_job(spark: SparkSession, base_dir: str, main_output: str, side_output: str) -> None:
     """Write classified records (accepted ones with their labels) and the late side output."""
     rows = routed(spark, base_dir).select(*ROUTER_COLUMNS).persist()
-    rows.write.mode("overwrite").parquet(main_output)
-    rows.filter(F.col("status") == L.TOO_LATE).select(*SIDE_COLUMNS).write.mode("overwrite").parquet(side_output)
+    rows.write.parquet(main_output)
+    rows.filter(F.col("status") == L.TOO_LATE).select(*SIDE_COLUMNS).write.parquet(side_output)
     rows.unpersist()

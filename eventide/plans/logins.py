@@ -209,13 +209,13 @@ def run_login_decode_job(spark: SparkSession, base_dir: str, output: str, quaran
     """Write decoded logins to ``output`` and bodies that do not decode, raw text kept, to ``quarantine``."""
     msgs = read_table(spark, base_dir, "login_messages")
     decoded_logins(msgs).filter(F.col("is_valid")).select("delivery_seq", *LOGIN_FIELDS) \
-        .write.mode("overwrite").parquet(output)
-    quarantined_bodies(msgs).write.mode("overwrite").parquet(quarantine)
+        .write.parquet(output)
+    quarantined_bodies(msgs).write.parquet(quarantine)
 
 
 def run_login_monitor_job(spark: SparkSession, base_dir: str, outbox: str, quarantine: str) -> None:
     """Write one outbox row per alert (no mail is sent) and quarantine undecodable bodies."""
     msgs = read_table(spark, base_dir, "login_messages")
     history = read_table(spark, base_dir, "login_history")
-    new_location_alerts(logins(msgs), history).write.mode("overwrite").parquet(outbox)
-    quarantined_bodies(drop_redeliveries(msgs)).write.mode("overwrite").parquet(quarantine)
+    new_location_alerts(logins(msgs), history).write.parquet(outbox)
+    quarantined_bodies(drop_redeliveries(msgs)).write.parquet(quarantine)

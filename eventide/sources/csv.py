@@ -85,6 +85,6 @@ def write_behavior_csv(df: DataFrame, path: str) -> None:
     A null is an empty field, an empty string is ``""`` and blanks are kept,
     which `read_behavior_csv` reads back unchanged.
     """
-    (df.select(*[f.name for f in BEHAVIOR_CSV.fields]).write.mode("overwrite")
+    (df.select(*[f.name for f in BEHAVIOR_CSV.fields]).write
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))

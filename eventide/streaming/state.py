@@ -4,20 +4,24 @@ Structured Streaming replays a micro-batch with the same id and the same
 input after a failure or restart. A job that keeps its own state (running
 totals, open windows, dedup keys) therefore writes
 
-* its output for batch ``n`` to ``<output>/batch=<n>``, overwriting it, so a
-  replay replaces its own rows instead of adding to them; and
+* its output for batch ``n`` under ``<output>/batch=<n>``, and
 * its state after batch ``n`` as version ``n``; batch ``n`` reads the latest
   committed version below ``n``, so a replay starts from the same state.
 
-A version counts as committed when the writer's ``_SUCCESS`` marker exists.
-Paths go through the Hadoop FileSystem API, so any shared store works. A
-table deletes the versions it wrote itself earlier in the same run, keeping
-the two newest, so state does not pile up in a long-running stream; versions
-left by earlier runs are never touched.
+Every write goes to a fresh attempt folder (``attempt=<time>-<id>``) and
+counts once the writer's ``_SUCCESS`` marker exists; readers take the newest
+committed attempt of each batch or version. A replay therefore replaces its
+own rows for readers without deleting anything an earlier run wrote. Paths
+go through the Hadoop FileSystem API, so any shared store works. A table
+deletes the versions it wrote itself earlier in the same run, keeping the two
+newest, so state does not pile up in a long-running stream.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,6 +40,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _attempt_name() -> str:
+    return f"attempt={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest attempt under ``folder`` whose write completed."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    done = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("attempt=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            done.append(name)
+    return f"{folder.rstrip('/')}/{max(done)}" if done else None
+
+
+def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new attempt folder under ``folder``; nothing is overwritten."""
+    path = f"{folder.rstrip('/')}/{_attempt_name()}"
+    df.write.format(fmt).save(path)
+    return path
+
+
 class VersionedTable:
     """One logical table whose content is saved once per micro-batch."""
 
@@ -46,7 +74,8 @@ class VersionedTable:
         self.keep = keep
         self._written: list[int] = []
 
-    def _versions(self) -> list[int]:
+    def _versions(self) -> list[tuple[int, str]]:
+        """Committed versions, oldest first, with the path of their newest attempt."""
         fs, p = _fs(self.spark, self.root)
         if not fs.exists(p):
             return []
@@ -54,26 +83,25 @@ class VersionedTable:
         for status in fs.listStatus(p):
             name = status.getPath().getName()
             if name.startswith("v=") and name[2:].isdigit():
-                if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                    found.append(int(name[2:]))
+                attempt = committed_attempt(self.spark, f"{self.root}/{name}")
+                if attempt is not None:
+                    found.append((int(name[2:]), attempt))
         return sorted(found)
 
+    def _read(self, versions: list[tuple[int, str]]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(versions[-1][1])
+
     def latest_before(self, batch_id: int) -> DataFrame:
         """Content after the last committed batch before ``batch_id`` (empty if none)."""
-        older = [v for v in self._versions() if v < batch_id]
-        if not older:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={older[-1]}")
+        return self._read([v for v in self._versions() if v[0] < batch_id])
 
     def latest(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
+        return self._read(self._versions())
 
     def save(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/v={batch_id}")
+        write_attempt(df.select(*[f.name for f in self.schema.fields]), f"{self.root}/v={batch_id}")
         if batch_id not in self._written:
             self._written.append(batch_id)
         while len(self._written) > self.keep:
@@ -83,19 +111,31 @@ class VersionedTable:
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int | str, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to its own partition, replacing a previous try."""
-    df.write.mode("overwrite").format(fmt).save(f"{output.rstrip('/')}/{BATCH_PARTITION}={batch_id}")
+    """Write one micro-batch's rows; a later try of the same batch supersedes this one."""
+    write_attempt(df, f"{output.rstrip('/')}/{BATCH_PARTITION}={batch_id}", fmt)
+
+
+def committed_batches(spark: SparkSession, output: str) -> list[str]:
+    """Paths of the newest committed attempt of every batch written to ``output``."""
+    fs, p = _fs(spark, output)
+    if not fs.exists(p):
+        return []
+    paths = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith(f"{BATCH_PARTITION}="):
+            attempt = committed_attempt(spark, f"{output.rstrip('/')}/{name}")
+            if attempt is not None:
+                paths.append(attempt)
+    return sorted(paths)
 
 
 def read_output(spark: SparkSession, output: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows written by the batches of a job (the batch column left out)."""
-    if not path_exists(spark, output):
+    """All rows written by the batches of a job, one committed attempt per batch."""
+    paths = committed_batches(spark, output)
+    if not paths:
         if schema is None:
             raise FileNotFoundError(output)
         return spark.createDataFrame([], schema)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType(list(schema.fields)
-                                            + [T.StructField(BATCH_PARTITION, T.StringType(), True)]))
-    df = reader.option("basePath", output).parquet(output)
-    return df.drop(BATCH_PARTITION)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)
