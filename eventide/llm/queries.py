@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.session import prepare
+from eventide.llm.token_files import read_token_files, write_token_files
+from eventide.session import scratch_root
 from eventide.sources.tables import table_path
 
 
@@ -16,3 +22,17 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share 85% or more of their three-word shingles."""
     return near_duplicates(read_corpus(spark, base_dir, "documents"), words=3, percent=85)
+
+
+def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as coded token ids, read them back and give each one's place and checksum."""
+    docs = read_corpus(spark, base_dir, "documents")
+    path = f"{scratch_root(spark)}/token-ids"
+    write_token_files(docs, path, tokenizer_json(), end_id=2)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def tokenizer_json(folder: str | None = None) -> str:
+    """The word tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")
