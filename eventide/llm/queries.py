@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.decontamination import find_benchmark_text
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.session import prepare
 from eventide.llm.token_files import read_token_files, write_token_files
@@ -36,3 +37,11 @@ def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def tokenizer_json(folder: str | None = None) -> str:
     """The word tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and from which items."""
+    found = find_benchmark_text(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"))
+    names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), "contaminated")
