@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.decontamination import find_benchmark_text
 from eventide.llm.near_duplicates import near_duplicates
+from eventide.llm.quality import classify, train_text_model
 from eventide.llm.session import prepare
 from eventide.llm.token_files import read_token_files, write_token_files
 from eventide.session import scratch_root
@@ -45,3 +46,9 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), "contaminated")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that each document is good and that it is toxic, and whether it is kept."""
+    docs, labels = read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "labels")
+    return classify(docs, train_text_model(docs, labels)).select("doc_id", "quality", "toxic", "kept")

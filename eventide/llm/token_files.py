@@ -48,7 +48,7 @@ class PieceEncoder:
         pieces = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > _CACHED_PIECES:
             self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
+        new = list(set().union(*pieces).difference(self.known))
         if new:
             coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(coded.ids, "<u4").tobytes()
