@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.decontamination import find_benchmark_text
+from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.quality import classify, train_text_model
 from eventide.llm.session import prepare
@@ -52,3 +53,10 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chance that each document is good and that it is toxic, and whether it is kept."""
     docs, labels = read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "labels")
     return classify(docs, train_text_model(docs, labels)).select("doc_id", "quality", "toxic", "kept")
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes of each document."""
+    mixed = mix_sources(read_corpus(spark, base_dir, "documents"), weights=(3, 1, 2), share=1.5)
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda n, draw: n + draw.words)
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
