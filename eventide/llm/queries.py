@@ -8,12 +8,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.chat import format_chats, read_loss_text, read_turns, records_of_turns
 from eventide.llm.decontamination import find_benchmark_text
 from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.quality import classify, train_text_model
 from eventide.llm.session import prepare
 from eventide.llm.token_files import read_token_files, write_token_files
+from eventide.llm.url_filter import judge_urls
 from eventide.session import scratch_root
 from eventide.sources.tables import table_path
 
@@ -60,3 +62,26 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     mixed = mix_sources(read_corpus(spark, base_dir, "documents"), weights=(3, 1, 2), share=1.5)
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda n, draw: n + draw.words)
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+#: The longest rule that fits a URL decides.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by the rules for its host and path."""
+    rows = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in URL_RULES.items()])
+    rules = spark.range(1).select(F.inline(rows))
+    pages = read_corpus(spark, base_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format rows of turns as training texts, read them back, and give sizes and digests."""
+    formatted = format_chats(records_of_turns(conversations))
+    turns, loss = read_turns(F.col("formatted")), read_loss_text(F.col("segments"))
+    said = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return formatted.select(
+        "conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
