@@ -86,52 +86,51 @@ def merge_spans(spans: list[list[int]]) -> list[list[int]]:
 
 
 def _search(items, window: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_words long, spans array<array<int>>, items array<long>")
+    def search(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         searches = build_searches(items.value, window)
-        for batch in batches:
-            counts, all_spans, all_items = [], [], []
-            for text, spans, named in zip(batch["text"], batch["spans"], batch["items"], strict=True):
+        for texts, earlier_spans, earlier_items in batches:
+            rows = []
+            for text, spans, named in zip(texts, earlier_spans, earlier_items, strict=True):
                 words = words_of(text)
                 spans, named = [list(map(int, s)) for s in spans], set(named)
-                for search in searches:
+                for one in searches:
                     found: list[list[int]] = []
-                    search.find(words, found, named)
+                    one.find(words, found, named)
                     spans += found
-                counts.append(len(words))
-                all_spans.append(merge_spans(spans))
-                all_items.append(sorted(i for i in named if i is not None))
-            yield batch.assign(n_words=counts, spans=all_spans, items=all_items)
-    return run
+                rows.append((len(words), merge_spans(spans), sorted(i for i in named if i is not None)))
+            yield pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+    return search
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13, share: int = 20,
-                        id_col: str = "doc_id", text_col: str = "text",
-                        item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                        text_col: str = "text", item_col: str = "item_id",
+                        item_text_col: str = "text") -> DataFrame:
     """Mark every document word that lies in an occurrence of a benchmark window.
 
     A window is ``window`` consecutive words of an item; a shorter item is one
-    window. Returns one row per document: ``id_col``, ``n_words``, ``n_hit``,
-    ``spans`` (hit words as [start, end) positions, merged), ``items`` (ids of
-    items with an occurring window, ascending) and ``contaminated``: at least
-    one in ``share`` words is hit.
+    window. Adds to every row of ``docs``: ``n_words``, ``n_hit``, ``spans``
+    (hit words as [start, end) positions, merged), ``items`` (ids of items with
+    an occurring window, ascending) and ``contaminated``: at least one in
+    ``share`` words is hit. Columns with these names are replaced.
 
     Null and empty texts have no words, on either side. An item with a null id
-    marks words but isn't named. Rows with a null id and repeated rows are
-    judged like any other; other columns are ignored. All of the benchmark is
-    searched for: it is read in passes of bounded size, and only one pass's
-    items are sent to the executors at a time.
+    marks words but isn't named. Repeated rows get equal results. All of the
+    benchmark is searched for: it is read in passes of bounded size, and each
+    sends its own items to the executors.
     """
     spark = prepare(docs.sparkSession)
     tests = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, math.ceil(size / PASS_BYTES))
-    found = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
-        F.expr("cast(array() as array<array<int>>)").alias("spans"), F.expr("cast(array() as array<bigint>)").alias("items"))
+    plain = docs.drop("n_words", "n_hit", "spans", "items", "contaminated")
+    found = plain.withColumn("_found", F.expr(
+        "named_struct('n_words', 0L, 'spans', cast(array() as array<array<int>>), 'items', cast(array() as array<bigint>))"))
     for k in range(passes):
         part = tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
         items = spark.sparkContext.broadcast([tuple(row) for row in part])
-        found = found.mapInPandas(_search(items, window), found.schema)
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
-    return found.select(F.col("id").alias(id_col), "n_words", hit.alias("n_hit"), "spans", "items").withColumn(
-        "contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words")))
+        found = found.withColumn("_found", _search(items, window)(F.col(text_col), "_found.spans", "_found.items"))
+    hit = F.aggregate("_found.spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    return (found.withColumn("n_hit", hit)
+            .select(*[F.col(f"`{c}`") for c in plain.columns], "_found.n_words", "n_hit", "_found.spans", "_found.items")
+            .withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))))

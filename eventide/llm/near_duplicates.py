@@ -29,6 +29,8 @@ from eventide.llm.shingles import band_keys, overlap, shingle_set, signature, wo
 #: Coordinates per band, and the accepted chance to miss a pair at the threshold.
 BAND_ROWS = 5
 MISS_CHANCE = 1e-6
+#: Ids of dropped documents that are broadcast, at most; more are joined by key.
+BROADCAST_IDS = 500_000
 #: Members of one bucket that are compared in one task.
 BLOCK_MEMBERS = 512
 
@@ -170,6 +172,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(whole == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group of near duplicates, with all its columns.
+
+    Repeated rows of one id and text count as copies too. Documents without
+    words and rows with a null id all stay.
+    """
+    judged = near_duplicates(docs, id_col, text_col, words, percent)
+    judged = materialize(judged.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(
+        F.min("kept").alias("kept"), F.count("*").alias("rows")))
+    left = _without(docs, id_col, judged.where("not kept"))
+    repeated = judged.where("kept and rows > 1")
+    if repeated.isEmpty():
+        return left
+    again = left.join(repeated.select("_id"), F.col(id_col) == F.col("_id"), "left_semi")
+    return _without(left, id_col, repeated).unionByName(again.dropDuplicates([id_col, text_col]))
+
+
+def _without(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    ids = ids.select("_id")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, F.col(id_col) == F.col("_id"), "left_anti")
+
+
 def _links_between_components(placed, component, firsts, texts, words, percent, bands) -> DataFrame:
     """Search buckets of three or more members that no single component covers."""
     labelled = (placed.where("members > 2").select("bucket", "id", "members")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.chat import format_chats, read_loss_text, read_turns, records_of_turns
 from eventide.llm.decontamination import find_benchmark_text
+from eventide.llm.licenses import scan_licenses
 from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.quality import classify, train_text_model
@@ -31,7 +32,11 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents as coded token ids, read them back and give each one's place and checksum."""
-    docs = read_corpus(spark, base_dir, "documents")
+    return coded_documents(spark, read_corpus(spark, base_dir, "documents"))
+
+
+def coded_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write documents as token-id files in the shared scratch folder and read back what they hold."""
     path = f"{scratch_root(spark)}/token-ids"
     write_token_files(docs, path, tokenizer_json(), end_id=2)
     return read_token_files(spark, path).select(
@@ -85,3 +90,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices in every document."""
+    return scan_licenses(read_corpus(spark, base_dir, "documents"))
