@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.chat import format_chats, read_loss_text, read_turns, records_of_turns
 from eventide.llm.decontamination import find_benchmark_text
+from eventide.llm.language_model import score_documents
 from eventide.llm.licenses import scan_licenses
 from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
@@ -95,3 +96,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """License notices in every document."""
     return scan_licenses(read_corpus(spark, base_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the corpus, some of it held out."""
+    return score_documents(read_corpus(spark, base_dir, "documents"))
