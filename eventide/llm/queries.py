@@ -14,6 +14,7 @@ from eventide.llm.language_model import score_documents
 from eventide.llm.licenses import scan_licenses
 from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
+from eventide.llm.neighbours import nearest_vectors
 from eventide.llm.quality import classify, train_text_model
 from eventide.llm.session import prepare
 from eventide.llm.token_files import read_token_files, write_token_files
@@ -101,3 +102,9 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document under a model of the corpus, some of it held out."""
     return score_documents(read_corpus(spark, base_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_corpus(spark, base_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
