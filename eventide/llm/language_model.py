@@ -14,6 +14,7 @@ restaurants estimated from its share; scores use the exact totals of all.
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ SHARED_CONTEXTS = 4096
 #: Words that one task counts and scores, about, and that are dealt out together.
 TASK_WORDS = 3_000_000
 CHUNK_WORDS = 2_000_000
+CHUNK_DOCS = 1 << 15  # a document's number in its chunk leaves one of 16 bits free
 DISCOUNT, STRENGTH = 0.8, 2.0            # of context restaurants
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.5, 1.0
 SWEEPS, BURN_IN = 6, 2
@@ -58,7 +60,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.nda
             ids.append(doc_id)
             tokens.append(tokens_of(text))
             size += len(tokens[-1])
-            if size >= CHUNK_WORDS or len(ids) == 60_000:
+            if size >= CHUNK_WORDS or len(ids) == CHUNK_DOCS:
                 yield ids, tokens
                 ids, tokens, size = [], [], 0
     if ids:
@@ -76,7 +78,7 @@ def _common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _deal(frequent: np.ndarray, tasks: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = TaskContext.get().partitionId() << 40
+        chunk = TaskContext.get().partitionId() << 32
         for ids, tokens in _chunks(batches):
             sizes = np.array([len(t) for t in tokens])
             words = np.concatenate(tokens)
@@ -88,38 +90,32 @@ def _deal(frequent: np.ndarray, tasks: int):
             spread = np.where(np.isin(words, frequent), context, 0).astype(np.uint64)
             task = (mix64(words + spread) % np.uint64(tasks)).astype(np.uint32)
             order = np.argsort(task, kind="stable")
-            doc = np.repeat(np.arange(len(ids), dtype=np.uint16), sizes)
             null = np.array([pd.isna(i) for i in ids])
             doc_ids = np.array([0 if n else int(i) for i, n in zip(ids, null, strict=True)], np.int64)
             held = np.array([not n and zlib.crc32(str(i).encode()) % 7 == 2 for i, n in zip(doc_ids, null, strict=True)])
-            flags = (held + 2 * null).astype(np.uint8)
+            doc = np.repeat(np.arange(len(ids), dtype=np.uint16) | (held.astype(np.uint16) << 15), sizes)
             ends = np.cumsum(np.bincount(task, minlength=tasks))
             rows = []
             for number, part in enumerate(np.split(order, ends[:-1])):
-                if len(part):
-                    known, word = np.unique(words[part], return_inverse=True)
-                    docs, of_doc = np.unique(doc[part], return_inverse=True)
-                    rows.append((number, known.tobytes(), word.astype(np.uint32).tobytes(), context[part].tobytes(),
-                                 (key + docs.astype(np.int64)).tobytes(), doc_ids[docs].tobytes(), flags[docs].tobytes(),
-                                 of_doc.astype(np.uint16).tobytes()))
-            key += len(ids)
+                known, word = np.unique(words[part], return_inverse=True)
+                # One of the tasks also gets the documents' ids.
+                head = (doc_ids.tobytes(), null.tobytes()) if number == chunk % tasks else (b"", b"")
+                rows.append((number, chunk, known.tobytes(), word.astype(np.uint32).tobytes(), context[part].tobytes(),
+                             doc[part].tobytes(), *head))
+            chunk += 1
             yield pd.DataFrame(rows, columns=_DEALT_NAMES)
     return run
 
 
-_DEALT = ("task int, known binary, word binary, context binary, "
-          "keys binary, doc_ids binary, flags binary, doc binary")
+_DEALT = ("task int, chunk long, known binary, word binary, context binary, doc binary, doc_ids binary, nulls binary")
 _DEALT_NAMES = [column.split()[0] for column in _DEALT.split(", ")]
 
 
 @dataclass
 class Share:
-    """One task's words: documents, tokens, and the cells (word, context) of training tokens."""
+    """One task's words: tokens, and the cells (word, context) of training tokens."""
 
-    keys: np.ndarray
-    doc_ids: np.ndarray
-    flags: np.ndarray
-    doc: np.ndarray        # of each token
+    doc: np.ndarray        # of each token: row, held out, number in its chunk
     words: np.ndarray      # distinct
     cell: np.ndarray       # of each token
     cell_word: np.ndarray
@@ -130,16 +126,13 @@ class Share:
     @classmethod
     def of(cls, rows: pd.DataFrame, seed: int) -> Share:
         join = lambda name, kind: np.concatenate([np.frombuffer(b, kind) for b in rows[name]])
-        shift = np.cumsum([0] + [len(b) // 8 for b in rows["keys"]])
-        doc = np.concatenate([np.frombuffer(b, np.uint16).astype(np.int64) + s for b, s in zip(rows["doc"], shift, strict=False)])
+        doc = np.concatenate([np.frombuffer(b, np.uint16).astype(np.int64) + (i << 16) for i, b in enumerate(rows["doc"])])
         words, place = np.unique(join("known", np.uint64), return_inverse=True)
         at = np.cumsum([0] + [len(b) // 8 for b in rows["known"]])
         word = np.concatenate([place[np.frombuffer(b, np.uint32).astype(np.int64) + s] for b, s in zip(rows["word"], at, strict=False)])
         cells, cell = np.unique(word << 16 | join("context", np.uint16), return_inverse=True)
-        flags = join("flags", np.uint8)
-        counts = np.bincount(cell[(flags[doc] & 1) == 0], minlength=len(cells))
-        return cls(join("keys", np.int64), join("doc_ids", np.int64), flags, doc, words, cell,
-                   cells >> 16, cells & 0xFFFF, counts, seed)
+        counts = np.bincount(cell[doc >> 15 & 1 == 0], minlength=len(cells))
+        return cls(doc, words, cell, cells >> 16, cells & 0xFFFF, counts, seed)
 
 
 def seat(counts: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -184,19 +177,20 @@ def average_tables(share: Share, tasks: int, frequent: np.ndarray, frequent_coun
     return found
 
 
-def _shares(batches: Iterator[pd.DataFrame]) -> Iterator[Share]:
+def _shares(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Share]]:
     parts: dict[int, list[pd.DataFrame]] = {}
     for batch in batches:
         for task, rows in batch.groupby("task"):
             parts.setdefault(int(task), []).append(rows)
     for task in sorted(parts):
-        yield Share.of(pd.concat(parts.pop(task)), task)
+        rows = pd.concat(parts.pop(task))
+        yield rows, Share.of(rows, task)
 
 
 def _count(tasks: int, frequent: np.ndarray, frequent_counts: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Customers and tables by context (kind 0), frequent word (1), and in all, of other words (2)."""
-        for share in _shares(batches):
+        for _, share in _shares(batches):
             tables = average_tables(share, tasks, frequent, frequent_counts)
             sums = []
             for kind, group in ((0, share.cell_context), (1, np.searchsorted(frequent, share.words)[share.cell_word])):
@@ -215,7 +209,7 @@ def _score(tasks: int, frequent, frequent_counts, shared):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         customers, tables_of, word_counts, word_tables, distinct = shared.value
         all_tables = tables_of.sum()
-        for share in _shares(batches):
+        for rows, share in _shares(batches):
             tables = average_tables(share, tasks, frequent, frequent_counts)
             count = np.bincount(share.cell_word, share.counts, len(share.words))
             of_word = np.bincount(share.cell_word, tables, len(share.words))
@@ -228,18 +222,38 @@ def _score(tasks: int, frequent, frequent_counts, shared):
             context = share.cell_context
             chance = (share.counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * tables_of[context]) * parent[share.cell_word]
                       ) / (STRENGTH + customers[context])
-            docs = len(share.keys)
+            docs, at = np.unique(share.doc, return_inverse=True)
             of_token = share.cell_word[share.cell]
-            yield pd.DataFrame({
-                "key": share.keys, "doc_id": pd.array(share.doc_ids, "Int64"), "held_out": (share.flags & 1) > 0,
-                "n_tokens": np.bincount(share.doc, minlength=docs),
-                "n_known": np.bincount(share.doc, count[of_token] > 0, docs).astype(np.int64),
-                "counts_score": np.bincount(share.doc, np.log10(count + 1)[of_token], docs),
-                "score": np.bincount(share.doc, np.log10(chance)[share.cell], docs),
-            }).assign(doc_id=lambda d, f=share.flags: d["doc_id"].mask(f > 1))
+            found = pd.DataFrame({
+                "doc": (docs & 0xFFFF).astype(np.uint16), "n": np.bincount(at).astype(np.uint32),
+                "known": np.bincount(at, count[of_token] > 0).astype(np.uint32),
+                "counts_score": np.bincount(at, np.log10(count + 1)[of_token]),
+                "score": np.bincount(at, np.log10(chance)[share.cell])})
+            ends = np.searchsorted(docs, np.arange(len(rows) + 1) << 16)
+            packed = [[found[c].to_numpy()[a:b].tobytes() for c in found] for a, b in itertools.pairwise(ends)]
+            yield pd.DataFrame(packed, columns=list(found)).assign(
+                chunk=rows["chunk"].to_numpy(), doc_ids=rows["doc_ids"].to_numpy(), nulls=rows["nulls"].to_numpy())[_SCORED_NAMES]
     return run
 
 
+_SCORED = ("chunk long, doc binary, n binary, known binary, counts_score binary, score binary, doc_ids binary, nulls binary")
+_SCORED_NAMES = [column.split()[0] for column in _SCORED.split(", ")]
+
+
+def _sum_chunk(rows: pd.DataFrame) -> pd.DataFrame:
+    """Scores of a chunk's documents from what each task has found."""
+    ids = np.frombuffer(b"".join(rows["doc_ids"]), np.int64)
+    nulls = np.frombuffer(b"".join(rows["nulls"]), bool)
+    doc = np.frombuffer(b"".join(rows["doc"]), np.uint16)
+    number, held = doc & (CHUNK_DOCS - 1), np.zeros(len(ids), bool)
+    held[number] = doc >> 15 > 0
+    add = lambda name, kind: np.bincount(number, np.frombuffer(b"".join(rows[name]), kind), len(ids))
+    return pd.DataFrame({
+        "doc_id": pd.array(ids, "Int64"), "held_out": held, "n_tokens": add("n", np.uint32).astype(np.int64),
+        "n_known": add("known", np.uint32).astype(np.int64), "counts_score": add("counts_score", np.float64),
+        "score": add("score", np.float64)}).assign(doc_id=lambda d: d["doc_id"].mask(nulls))
+
+
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from most documents and give every document's log10 probability.
 
@@ -275,10 +289,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     trained = int(totals[0, 0].sum())
 
     shared = spark.sparkContext.broadcast((*totals[0], *totals[1], distinct))
-    parts = dealt.mapInPandas(_score(tasks, frequent, often, shared), (
-        "key long, doc_id long, held_out boolean, n_tokens long, n_known long, counts_score double, score double"))
-    whole = parts.groupBy("key", "doc_id", "held_out").agg(
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "counts_score", "score")])
+    whole = dealt.mapInPandas(_score(tasks, frequent, often, shared), _SCORED).groupBy("chunk").applyInPandas(
+        _sum_chunk, "doc_id long, held_out boolean, n_tokens long, n_known long, counts_score double, score double")
     return whole.select(
         F.col("doc_id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
         (F.col("counts_score") - F.col("n_tokens") * math.log10(trained + distinct + 1)).alias("base_score"), "score",

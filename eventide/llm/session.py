@@ -26,8 +26,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder.
 
     Later steps reread the files, so losing an executor repeats nothing that
-    came before.
+    came before. Shuffle files that only led up to them are removed at once.
     """
     if not checkpoint_root(df.sparkSession):
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
-    return df.checkpoint(eager=True)
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup)
+    conf.set(cleanup, "true")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        conf.set(cleanup, before)
