@@ -27,7 +27,7 @@ BROADCAST_ROWS = 100_000
 FEATURES = 1 << 18
 TARGETS = ("quality", "toxic")
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 _SYMBOLS = string.punctuation + "\u00bf\u00a1\u00ab\u00bb\u2013\u2014\u2026\u3002\u3001"
 #: A feature counts if its share of positive documents is this many standard deviations off.
 _TELLING = 4.5

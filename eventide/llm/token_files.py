@@ -21,10 +21,11 @@ from eventide.llm.id_coder import CodedIds, decode_ids, encode_ids
 from eventide.llm.session import prepare
 
 #: Ids after which a segment ends; a longer document makes a longer segment.
-SEGMENT_IDS = 4 << 20
+SEGMENT_IDS = 2 << 20
 #: Bytes of ids passed to Spark at once when files are read.
 READ_BYTES = 16 << 20
-_CACHED_PIECES = 600_000
+_CACHED_PIECES = 250_000
+_ENCODED_AT_ONCE = 20_000
 
 _SEGMENT = ("part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, "
             "known binary, shares binary, words binary, checksums binary, payload binary")
@@ -49,11 +50,12 @@ class PieceEncoder:
         if len(self.known) > _CACHED_PIECES:
             self.known.clear()
         new = list(set().union(*pieces).difference(self.known))
-        if new:
-            coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        for first in range(0, len(new), _ENCODED_AT_ONCE):
+            some = new[first:first + _ENCODED_AT_ONCE]
+            coded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(coded.ids, "<u4").tobytes()
-            ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(new) + 1))
-            for piece, start, end in zip(new, 4 * ends[:-1], 4 * ends[1:], strict=True):
+            ends = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(some) + 1))
+            for piece, start, end in zip(some, ends[:-1], ends[1:], strict=True):
                 self.known[piece] = ids[start:end]
         return [b"".join([self.known[p] for p in some]) for some in pieces]
 
