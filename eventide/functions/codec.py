@@ -36,6 +36,13 @@ def is_json_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object by the standard, with nothing after it."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_: string>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return (F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull()
+
+
 def decode_logins(messages: DataFrame, body: str = "body",
                   time_pattern: str = LOGIN_TIME_PATTERN) -> DataFrame:
     """Add ``is_valid`` and the typed login fields decoded from ``body``.
@@ -44,7 +51,7 @@ def decode_logins(messages: DataFrame, body: str = "body",
     number; ``login_time`` is null when absent or not of ``time_pattern``.
     """
     j = F.col("__login")
-    valid = is_json_object(j)
+    valid = is_json_object(j) & is_one_object(F.col(body))
 
     def field(expr: Column) -> Column:
         return F.when(valid, expr)
@@ -69,7 +76,8 @@ def decode_entities(messages: DataFrame, value: str = "value") -> DataFrame:
     ``create_time`` is null. Fields of an invalid value are null.
     """
     j = F.col("__entity")
-    valid = is_json_object(j)
+    text = F.col(value).cast("string")
+    valid = is_json_object(j) & F.is_valid_utf8(text) & is_one_object(text)
 
     def field(expr: Column) -> Column:
         return F.when(valid, expr)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 
 def _shrink(counts: pd.DataFrame, group: list[str], item: str, k: int) -> pd.DataFrame:
-    """Subtract each group's (k+1)-th largest counter and drop non-positive ones."""
+    """Subtract each group's (k+1)-th largest counter and keep the k largest, even at 0."""
     if counts.empty:
         return counts
     sizes = counts.groupby(group, sort=False, dropna=False)[item].transform("size")
@@ -39,7 +39,7 @@ def _shrink(counts: pd.DataFrame, group: list[str], item: str, k: int) -> pd.Dat
     cut = ranked.loc[pos == k, group + ["cnt"]].rename(columns={"cnt": "cut"})
     merged = ranked.merge(cut, on=group, how="left")
     merged["cnt"] = merged["cnt"] - merged["cut"].fillna(0).astype("int64")
-    return merged.loc[merged["cnt"] > 0, group + [item, "cnt"]]
+    return merged.loc[pos.to_numpy() < k, group + [item, "cnt"]]
 
 
 def heavy_hitters(df: DataFrame, group: Sequence[str], item: str, k: int,

@@ -211,8 +211,8 @@ def run_entity_decode_job(spark: SparkSession, base_dir: str, output: str, quara
 
 
 def run_late_event_router_job(spark: SparkSession, base_dir: str, main_output: str, side_output: str) -> None:
-    """Write classified records (accepted ones with their labels) and the late side output."""
+    """Write accepted records with their labels, and apart from them the late side output."""
     rows = routed(spark, base_dir).select(*ROUTER_COLUMNS).persist()
-    rows.write.parquet(main_output)
+    rows.filter(F.col("status") != L.TOO_LATE).write.parquet(main_output)
     rows.filter(F.col("status") == L.TOO_LATE).select(*SIDE_COLUMNS).write.parquet(side_output)
     rows.unpersist()

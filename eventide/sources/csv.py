@@ -3,12 +3,15 @@
 Lines are read as text and parsed with ``from_csv`` against the fixed field
 order, so every returned row keeps its raw line. An unquoted empty field is
 null and a quoted empty field (``""``) is the empty string; blanks inside a
-field are kept. A line whose required numeric fields are missing or not
-numbers goes to the quarantine with its raw text; nothing is dropped silently.
+field are kept. A line with a field too many or too few, with text where a
+number belongs, or without a required number goes to the quarantine with its
+raw text; nothing is dropped silently.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +21,18 @@ from eventide.session import configure_session
 # Stands for "no value" while parsing, so that a quoted empty field stays an
 # empty string instead of collapsing to null with unquoted empty fields.
 _NULL_MARK = "\u0000"
+_CORRUPT = "_corrupt"
 REQUIRED = ("user_id", "item_id", "ts_sec")
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BEHAVIOR_CSV.fields)
-    opts = {"nullValue": _NULL_MARK, "ignoreLeadingWhiteSpace": "false",
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BEHAVIOR_CSV.fields) + f", {_CORRUPT} string"
+    opts = {"columnNameOfCorruptRecord": _CORRUPT, "nullValue": _NULL_MARK, "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
     parsed = lines.withColumn("__row", F.from_csv(F.col("value"), ddl, opts))
-    ok = None
+    ok = F.col(f"__row.{_CORRUPT}").isNull()
     for c in REQUIRED:
-        term = F.col(f"__row.{c}").isNotNull()
-        ok = term if ok is None else ok & term
+        ok = ok & F.col(f"__row.{c}").isNotNull()
     return parsed.withColumn("__ok", F.coalesce(ok, F.lit(False)))
 
 
@@ -45,7 +48,7 @@ def read_behavior_csv(spark: SparkSession, path: str, with_arrival: bool = False
     configure_session(spark)
     lines = spark.read.text(path)
     if with_arrival:
-        lines = _with_arrival_order(spark, lines, path)
+        lines = _with_arrival_order(spark, lines)
     parsed = _parse(lines)
     extra = ["arrival_block", "arrival_row"] if with_arrival else []
     rows = parsed.filter("__ok").select(*[F.col(f"__row.{f.name}").alias(f.name) for f in BEHAVIOR_CSV.fields],
@@ -54,29 +57,16 @@ def read_behavior_csv(spark: SparkSession, path: str, with_arrival: bool = False
     return rows, bad
 
 
-def _list_files(spark: SparkSession, path: str) -> list[str]:
-    """Data file names under ``path`` in name order, from the file system listing."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            names.append(name)
-    return sorted(names)
-
-
-def _with_arrival_order(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    # The listing is metadata: one row per file, so broadcasting it is safe.
-    files = spark.createDataFrame(list(enumerate(_list_files(spark, path))), "file_index long, file_name string")
-    tagged = lines.select("value", F.col("_metadata.file_name").alias("file_name"),
+def _with_arrival_order(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    # The files that Spark itself reads, in name order: metadata, one row per file.
+    files = spark.createDataFrame(list(enumerate(sorted(lines.inputFiles(), key=unquote))), "file_index long, file_path string")
+    tagged = lines.select("value", F.col("_metadata.file_path").alias("file_path"),
                           F.col("_metadata.file_block_start").alias("block_start"),
                           F.monotonically_increasing_id().alias("arrival_row"))
-    # Split offsets stay below 2^40 bytes per file; the file index goes above.
-    block = F.col("file_index") * F.lit(1 << 40) + F.col("block_start")
-    return tagged.join(F.broadcast(files), "file_name").select("value", block.alias("arrival_block"),
-                                                                 "arrival_row")
+    # Split offsets stay below 2^44 bytes per file; the file index goes above.
+    block = F.col("file_index") * F.lit(1 << 44) + F.col("block_start")
+    known = F.when(F.col("file_index").isNull(), F.raise_error(F.concat(F.lit("no place in the log for "), "file_path")).cast("long"))
+    return tagged.join(files, "file_path", "left").select("value", known.otherwise(block).alias("arrival_block"), "arrival_row")
 
 
 def write_behavior_csv(df: DataFrame, path: str) -> None:

@@ -18,10 +18,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -45,17 +41,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return f"{data_root()}/sf0.01"
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
 def sf0001() -> str:
-    return f"{data_root()}/sf0.001"
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return f"{data_root()}/odd"
+    return f"{os.environ['TEST_DATA_DIR']}/odd"
 
 
 @pytest.fixture()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from eventide.plans.reference_sql import reference_sql, reference_sql_names
@@ -12,8 +14,6 @@ from queries import query_function
 @pytest.mark.parametrize("name", reference_sql_names())
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 def test_matches_reference_sql(spark, name, dataset):
-    from conftest import data_root
-
-    base = f"{data_root()}/{dataset}"
+    base = f"{os.environ['TEST_DATA_DIR']}/{dataset}"
     df = query_function(name)(spark, base)
     assert_same(df, base, reference_sql(name))

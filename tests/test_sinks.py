@@ -125,5 +125,5 @@ def test_decode_and_router_jobs_write_quarantine_and_side_output(spark, scratch,
 
     run_late_event_router_job(spark, odd, f"{scratch}/main", f"{scratch}/side")
     rows = late_event_router(spark, odd)
-    assert spark.read.parquet(f"{scratch}/main").count() == rows.count()
+    assert spark.read.parquet(f"{scratch}/main").count() == rows.filter("status != 'too_late'").count()
     assert spark.read.parquet(f"{scratch}/side").count() == rows.filter("status = 'too_late'").count()
