@@ -10,6 +10,7 @@ raw text; nothing is dropped silently.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,8 @@ def read_behavior_csv(spark: SparkSession, path: str, with_arrival: bool = False
     them, which is the arrival order of a log landed in named chunks.
     """
     configure_session(spark)
-    lines = spark.read.text(path)
+    # Without this, files beside a partition folder such as dt=1 are passed over.
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
     if with_arrival:
         lines = _with_arrival_order(spark, lines)
     parsed = _parse(lines)
@@ -59,8 +61,10 @@ def read_behavior_csv(spark: SparkSession, path: str, with_arrival: bool = False
 
 def _with_arrival_order(spark: SparkSession, lines: DataFrame) -> DataFrame:
     # The files that Spark itself reads, in name order: metadata, one row per file.
-    files = spark.createDataFrame(list(enumerate(sorted(lines.inputFiles(), key=unquote))), "file_index long, file_path string")
-    tagged = lines.select("value", F.col("_metadata.file_path").alias("file_path"),
+    # Local paths are listed as file:///x but reported as file:/x.
+    paths = sorted((re.sub("^file:/+", "file:/", path) for path in lines.inputFiles()), key=unquote)
+    files = spark.createDataFrame(list(enumerate(paths)), "file_index long, file_path string")
+    tagged = lines.select("value", F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("file_path"),
                           F.col("_metadata.file_block_start").alias("block_start"),
                           F.monotonically_increasing_id().alias("arrival_row"))
     # Split offsets stay below 2^44 bytes per file; the file index goes above.
