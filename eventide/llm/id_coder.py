@@ -107,7 +107,8 @@ def _part(order: np.ndarray, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarr
 
 def encode_ids(ids: np.ndarray) -> CodedIds:
     """Code ids (unsigned, up to 32 bits)."""
-    known, ranks = np.unique(ids, return_inverse=True)
+    known = np.unique(ids)
+    ranks = np.searchsorted(known, ids).astype(np.int32)
     count, blocks = len(ids), -(-len(ids) // BLOCK)
     if not count:
         return CodedIds(0, b"", b"", b"", b"", b"")
@@ -117,6 +118,7 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
     grid = np.zeros((blocks, BLOCK), np.int32)
     grid.ravel()[:count] = ranks
     grid = np.ascontiguousarray(grid.T)
+    del ranks
     model = _Model(blocks)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, ~np.uint64(0))
     out, sizes = np.empty((blocks, BLOCK + 4), np.uint32), np.zeros(blocks, np.int64)

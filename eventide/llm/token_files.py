@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,10 @@ from eventide.llm.session import prepare
 SEGMENT_IDS = 2 << 20
 #: Bytes of ids passed to Spark at once when files are read.
 READ_BYTES = 16 << 20
-_CACHED_PIECES = 250_000
-_ENCODED_AT_ONCE = 20_000
+_CACHED_PIECES = 150_000
+_PIECES_AT_ONCE = 10_000
+#: Texts cut into pieces at once: pieces take many times the memory of their text.
+_TEXTS_AT_ONCE = 100
 
 _SEGMENT = ("part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, "
             "known binary, shares binary, words binary, checksums binary, payload binary")
@@ -50,8 +53,8 @@ class PieceEncoder:
         if len(self.known) > _CACHED_PIECES:
             self.known.clear()
         new = list(set().union(*pieces).difference(self.known))
-        for first in range(0, len(new), _ENCODED_AT_ONCE):
-            some = new[first:first + _ENCODED_AT_ONCE]
+        for first in range(0, len(new), _PIECES_AT_ONCE):
+            some = new[first:first + _PIECES_AT_ONCE]
             coded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(coded.ids, "<u4").tobytes()
             ends = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(some) + 1))
@@ -81,7 +84,8 @@ def _write(tokenizer_json: str, end_id: int):
 
         for batch in batches:
             texts = [t or "" for t in batch["text"]]
-            for doc_id, ids in zip(batch["id"], encoder.encode(texts), strict=True):
+            parts = (encoder.encode(texts[i:i + _TEXTS_AT_ONCE]) for i in range(0, len(texts), _TEXTS_AT_ONCE))
+            for doc_id, ids in zip(batch["id"], chain.from_iterable(parts), strict=True):
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                 coded.append(ids + end)
                 size += len(ids) // 4 + 1
