@@ -9,11 +9,10 @@ that may hold a third of all rows. Both put an unbounded group into one task.
 `running_aggregates` computes the same values in three bounded steps:
 
 1. Arrival order (the first order column, a number or timestamp) is cut into
-   global *buckets* of about ``rows_per_bucket`` rows (by default sized from
-   the row count: at least 50k rows and at most ``max_buckets`` buckets). Buckets come from
-   equal-width fine ranges packed by their exact row counts, so a burst of
-   arrivals cannot make one bucket huge. The fine-to-bucket map has at most
-   ``max_fine`` rows, so broadcasting it is safe by construction.
+   *buckets* of about ``rows_per_bucket`` rows (by default sized from the row
+   count: at least 50k rows and at most ``max_buckets`` buckets). The cuts are
+   approximate quantiles, so gaps and bursts in the order column leave the
+   buckets even; only rows that share one value stay together.
 2. Each (key, bucket) is reduced to partial aggregates; a window over those
    partials gives, per key and bucket, the aggregate of all earlier buckets.
    That table has at most one row per key and bucket.
@@ -70,6 +69,28 @@ def _combine(op: str, a: Column, b: Column) -> Column:
     return F.least(a, b)
 
 
+def _cut_points(df: DataFrame, lead: Column, buckets: int) -> list[int]:
+    """Increasing values of ``lead`` that cut the rows into about ``buckets`` equal parts."""
+    if buckets < 2:
+        return []
+    shares = ",".join(str(i / buckets) for i in range(1, buckets))
+    shares = F.split(F.lit(shares), ",").cast("array<double>")
+    cuts = df.agg(F.percentile_approx(lead, shares, 4 * buckets)).first()[0]
+    return sorted(set(cuts or []))
+
+
+def _cuts_below(value: Column, cuts: list[int]) -> Column:
+    """How many of the increasing ``cuts`` lie below ``value``, by binary search."""
+    if not cuts:
+        return F.lit(0).cast("long")
+    # One text literal, which the optimizer turns into an array once.
+    values = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(values, at + step - 1) < value, at + step).otherwise(at))
+    return found.cast("long")
+
+
 def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
@@ -79,7 +100,6 @@ def running_aggregates(
     inclusive: bool = True,
     rows_per_bucket: int | None = None,
     max_buckets: int = 1 << 16,
-    max_fine: int = 1 << 19,
     initial: Mapping[str, object] | None = None,
     bucket_col: str | None = None,
     keep_bucket: bool = False,
@@ -111,7 +131,6 @@ def running_aggregates(
             raise ValueError(f"unsupported running aggregate {op!r} for {out!r}")
     keys = list(keys)
     order = list(order)
-    tmp = "__eventide_"
     in_cols = {}
     for out, (op, col) in aggs.items():
         in_cols[out] = F.lit(1) if col is None else F.col(col)
@@ -123,17 +142,11 @@ def running_aggregates(
 
     sized = df if stats_from is None else stats_from
     if keys and stats_from is None:
-        # One job gives the bounds and the size of the largest key group.
-        per_key = sized.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"), F.min(lead_num).alias("lo"),
-                                           F.max(lead_num).alias("hi"))
-        stats = per_key.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("c").alias("n"),
-                            F.max("c").alias("largest")).first()
-        largest = stats["largest"]
+        # One job gives the number of rows and the size of the largest key group.
+        n, largest = sized.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     else:
-        stats = sized.agg(F.min(lead_num).alias("lo"), F.max(lead_num).alias("hi"),
-                          F.count(F.lit(1)).alias("n")).first()
-        largest = None if keys else stats["n"]
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+        n = sized.count()
+        largest = None if keys else n
     if not n:
         empty = df
         for out, (op, _) in aggs.items():
@@ -153,22 +166,9 @@ def running_aggregates(
         work = df.withColumn(ARRIVAL_BUCKET, F.lit(0).cast("long"))
         return _finish(work, keys, order, aggs, in_cols, ARRIVAL_BUCKET, inclusive, initial, keep_bucket,
                        with_prior=False)
-    fine_rows = max(1, rows_per_bucket // 8)
-    n_fine = max(1, min(max_fine, math.ceil(n / fine_rows)))
-    width = max(1, math.ceil((hi - lo + 1) / n_fine))
-
-    fine, bucket = f"{tmp}fine", ARRIVAL_BUCKET
-    work = df.withColumn(fine, ((lead_num - F.lit(lo)) / F.lit(width)).cast("long"))
-
-    # Pack fine ranges into buckets of about rows_per_bucket rows. The map
-    # has at most n_fine rows, so the single-task window and the broadcast
-    # below are bounded by construction.
-    fine_counts = work.groupBy(fine).agg(F.count(F.lit(1)).alias("cnt"))
-    before = F.sum("cnt").over(Window.orderBy(fine).rowsBetween(Window.unboundedPreceding, -1))
-    fine_map = fine_counts.select(
-        fine, (F.coalesce(before, F.lit(0)) / F.lit(rows_per_bucket)).cast("long").alias(bucket))
-    work = work.join(F.broadcast(fine_map), fine).drop(fine)
-    return _finish(work, keys, order, aggs, in_cols, bucket, inclusive, initial, keep_bucket)
+    cuts = _cut_points(sized, lead_num, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    work = df.withColumn(ARRIVAL_BUCKET, _cuts_below(lead_num, cuts))
+    return _finish(work, keys, order, aggs, in_cols, ARRIVAL_BUCKET, inclusive, initial, keep_bucket)
 
 
 def _finish(work, keys, order, aggs, in_cols, bucket, inclusive, initial, keep_bucket, with_prior=True):

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from eventide.operators.ordering import running_aggregates
+from eventide.operators.ordering import ARRIVAL_BUCKET, running_aggregates
 
 
 def brute(rows, inclusive):
@@ -35,7 +35,7 @@ def test_running_aggregates_match_scan(spark, inclusive, rows_per_bucket):
     df = spark.createDataFrame(rows, "seq long, key string, v int")
     got = running_aggregates(df, ["key"], ["seq"],
                              {"n": ("count", None), "s": ("sum", "v"), "mx": ("max", "v"), "mn": ("min", "v")},
-                             inclusive=inclusive, rows_per_bucket=rows_per_bucket, max_fine=16)
+                             inclusive=inclusive, rows_per_bucket=rows_per_bucket)
     res = {r["seq"]: (r["n"], r["s"], r["mx"], r["mn"]) for r in got.collect()}
     assert res == brute(rows, inclusive)
 
@@ -46,3 +46,11 @@ def test_global_prefix_max_with_carried_value(spark):
     got = running_aggregates(df, [], ["seq"], {"m": ("max", "v")}, inclusive=False, rows_per_bucket=2,
                              initial={"m": 7})
     assert [r["m"] for r in got.orderBy("seq").collect()] == [7, 7, 7, 9, 9, 9]
+
+
+def test_a_gap_in_arrival_order_leaves_buckets_even(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 0, 1000000000000000, id) AS seq", "id AS v")
+    got = running_aggregates(rows, [], ["seq"], {"n": ("count", None)}, rows_per_bucket=1000, keep_bucket=True)
+    assert got.where("n != if(v = 0, 20000, v)").count() == 0
+    sizes = [r["count"] for r in got.groupBy(ARRIVAL_BUCKET).count().collect()]
+    assert len(sizes) >= 15 and max(sizes) <= 2000
