@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.ordering import running_aggregates
 from eventide.operators.ranking import top_n
 from eventide.operators.windows import floor_div, ms_to_ts, ts_to_ms
 from eventide.sources.tables import read_table
@@ -39,12 +40,29 @@ def top_editors(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank_editors(edit_volume_per_user(spark, base_dir))
 
 
+def with_processing_clock(edits: DataFrame, triggers: DataFrame) -> DataFrame:
+    """Add ``processed_at``: what the clock showed as the job read each edit.
+
+    A micro-batch reads the edits that arrived up to its ``read_until`` and
+    that none before it read; the last one reads the rest. As the clock never
+    goes back, an edit's clock is the smallest of all micro-batches that could
+    have read it.
+    """
+    back = -F.unix_micros(F.col("ingest_ts"))
+    feed = edits.select("user", "byte_diff", "edit_id", back.alias("back"), F.lit(None).cast("timestamp").alias("clock_ts"))
+    clock = triggers.select((-F.unix_micros("read_until")).alias("back"), F.col("trigger_id").alias("edit_id"), "clock_ts")
+    both = feed.withColumn("is_edit", F.lit(True)).unionByName(
+        clock.withColumn("is_edit", F.lit(False)), allowMissingColumns=True)
+    read = running_aggregates(both, [], ["back", "is_edit", "edit_id"], {"processed_at": ("min", "clock_ts")})
+    last = triggers.agg(F.max("clock_ts")).first()[0]
+    return read.where("is_edit").withColumn("processed_at", F.coalesce("processed_at", F.lit(last)))
+
+
 def edit_volume_live_clock(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Edit volume with processing time taken from the clock when the job runs.
+    """Edit volume in windows of the clock at processing, as recorded per micro-batch.
 
-    This is the source job's own behaviour: windows come from the moment of
-    processing, so a rerun gives other windows. The replayable form keyed on
-    the recorded arrival time is `edit_volume_per_user`.
+    After a standstill the backlog falls into the windows in which it was
+    read. The form keyed on arrival time is `edit_volume_per_user`.
     """
-    edits = read_table(spark, base_dir, "page_edits").withColumn("processed_at", F.current_timestamp())
+    edits = with_processing_clock(read_table(spark, base_dir, "page_edits"), read_table(spark, base_dir, "edit_triggers"))
     return edit_volume(edits, time_col="processed_at")

@@ -82,6 +82,12 @@ COUNTER_TICKS = T.StructType([
     T.StructField("n", T.IntegerType(), False),
 ])
 
+EDIT_TRIGGERS = T.StructType([
+    T.StructField("trigger_id", T.LongType(), False),
+    T.StructField("read_until", T.TimestampType(), False),
+    T.StructField("clock_ts", T.TimestampType(), False),
+])
+
 # JSON login as the producer writes it. Every field is read as text first so
 # that a quoted number or an odd value never fails the whole record.
 LOGIN_JSON = T.StructType([
@@ -111,4 +117,5 @@ TABLES = {
     "text_lines": TEXT_LINES,
     "page_edits": PAGE_EDITS,
     "counter_ticks": COUNTER_TICKS,
+    "edit_triggers": EDIT_TRIGGERS,
 }

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from eventide.operators import lateness as L
 from eventide.operators.ordering import ARRIVAL_BUCKET, running_aggregates
+from eventide.operators.windows import floor_div, ms_to_ts
 from eventide.plans.entities import (ARRIVAL, LATE_DELAY_MS, LATE_WINDOW_MS, LATENESS_MS, ROUTER_COLUMNS,
                                      SIDE_COLUMNS, timed_records)
 from eventide.schemas import TOPIC_MESSAGES
@@ -72,11 +73,8 @@ class LateEventRouterStream:
             .otherwise(carried_sum + batch_sum)
         routed = (joined.withColumn("trigger_sum", trigger)
                   .withColumn("label", L.window_label()).select(*ROUTER_COLUMNS))
-        # The main output has every classified record (too-late ones with no
-        # sum or label); the side output has the too-late records unchanged.
-        too_late = (late.withColumn("trigger_sum", F.lit(None).cast("long"))
-                    .withColumn("label", F.lit(None).cast("string")).select(*ROUTER_COLUMNS))
-        write_batch(routed.unionByName(too_late), self.accepted_out, batch_id)
+        # Each record stands in one output: the main one, or unchanged in the side output.
+        write_batch(routed, self.accepted_out, batch_id)
         write_batch(late.select(*SIDE_COLUMNS), self.late_out, batch_id)
 
         now = top if carried is None else (carried if top is None else max(carried, top))
@@ -101,9 +99,17 @@ class LateEventRouterStream:
         cls.unpersist()
         records.unpersist()
 
-    def routed(self) -> DataFrame:
+    def accepted(self) -> DataFrame:
         return read_output(self.spark, self.accepted_out, ROUTED_SCHEMA)
 
+    def routed(self) -> DataFrame:
+        """Rows of both outputs; those of the side output have no sum or label."""
+        start = floor_div(F.col("event_ms"), LATE_WINDOW_MS) * F.lit(LATE_WINDOW_MS)
+        late = (self.side_output().withColumn("window_start", ms_to_ts(start))
+                .withColumn("window_end", ms_to_ts(start + F.lit(LATE_WINDOW_MS)))
+                .withColumn("status", F.lit(L.TOO_LATE)))
+        return self.accepted().unionByName(late, allowMissingColumns=True)
+
     def side_output(self) -> DataFrame:
         return read_output(self.spark, self.late_out, SIDE_SCHEMA)
 

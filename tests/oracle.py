@@ -7,7 +7,7 @@ import math
 from collections import Counter
 
 TABLES = ["user_behavior", "login_messages", "login_history", "entity_messages", "agents",
-          "text_lines", "page_edits", "counter_ticks"]
+          "text_lines", "page_edits", "counter_ticks", "edit_triggers"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
