@@ -27,44 +27,51 @@ def ts_to_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-def counted_windows(
-    df: DataFrame,
-    event_ms: str,
-    size_ms: int,
-    slide_ms: int,
-    closed_before_ms: str | None = None,
-) -> DataFrame:
-    """One row per (record, window) for every window the record still counts in.
-
-    A record at ``event_ms`` lies in the windows whose start is a multiple of
-    ``slide_ms`` in ``(event_ms - size_ms, event_ms]``. When
+def with_window_range(df: DataFrame, event_ms: str, size_ms: int, slide_ms: int,
+                      closed_before_ms: str | None = None) -> DataFrame:
+    """Add ``first_window`` and ``last_window``, the windows each record counts in.
+
+    Windows are numbered by start over ``slide_ms``. A record at ``event_ms``
+    lies in those that start in ``(event_ms - size_ms, event_ms]``. When
     ``closed_before_ms`` names a column, windows whose end is at or before
     its value are already closed for this record and are left out; a null
-    value closes nothing. Adds ``window_start_ms`` and ``window_end_ms``.
+    value closes nothing. Records without any open window are dropped.
     """
     ms = F.col(event_ms)
-    last_idx = floor_div(ms, slide_ms)
-    first_idx = floor_div(ms - F.lit(size_ms), slide_ms) + 1
+    first = floor_div(ms - F.lit(size_ms), slide_ms) + 1
     if closed_before_ms is not None:
-        closed = F.col(closed_before_ms)
-        # Window ends grow with the start, so the open windows are the ones
-        # with start > closed - size: a suffix of the record's windows.
-        open_from = floor_div(closed - F.lit(size_ms), slide_ms) + 1
-        first_idx = F.when(closed.isNull(), first_idx).otherwise(F.greatest(first_idx, open_from))
-    lo, hi = "__eventide_lo", "__eventide_hi"
-    out = (df.withColumn(lo, first_idx).withColumn(hi, last_idx)
-           .filter(F.col(lo) <= F.col(hi))
-           .withColumn("window_start_ms", F.explode(F.sequence(F.col(lo), F.col(hi))))
-           .withColumn("window_start_ms", F.col("window_start_ms") * F.lit(slide_ms))
-           .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
-           .drop(lo, hi))
-    return out
-
-
-def tumbling(ts: Column, size_ms: int) -> tuple[Column, Column]:
-    """Start and end timestamps of the tumbling window holding ``ts``."""
-    start_ms = floor_div(ts_to_ms(ts), size_ms) * F.lit(size_ms)
-    return ms_to_ts(start_ms), ms_to_ts(start_ms + F.lit(size_ms))
+        # Window ends grow with the start, so the open windows are a suffix.
+        # greatest() ignores a null.
+        first = F.greatest(first, floor_div(F.col(closed_before_ms) - F.lit(size_ms), slide_ms) + 1)
+    ranged = df.withColumn("first_window", first).withColumn("last_window", floor_div(ms, slide_ms))
+    return ranged.where("first_window <= last_window")
+
+
+def expand_windows(ranged: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
+    """One row per window of each row's range, with ``window_start_ms`` and ``window_end_ms``."""
+    start = F.explode(F.sequence("first_window", "last_window"))
+    return (ranged.withColumn("window_start_ms", start)
+            .withColumn("window_start_ms", F.col("window_start_ms") * F.lit(slide_ms))
+            .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+            .drop("first_window", "last_window"))
+
+
+def counted_windows(df: DataFrame, event_ms: str, size_ms: int, slide_ms: int,
+                    closed_before_ms: str | None = None) -> DataFrame:
+    """One row per (record, window) for every window the record still counts in."""
+    return expand_windows(with_window_range(df, event_ms, size_ms, slide_ms, closed_before_ms), size_ms, slide_ms)
+
+
+def count_per_window(df: DataFrame, keys: list[str], counts: dict[str, Column], event_ms: str, size_ms: int,
+                     slide_ms: int, closed_before_ms: str | None = None) -> DataFrame:
+    """Counts per window and ``keys``; records with the same windows are counted before they are expanded.
+
+    ``counts`` maps result columns to aggregates that add up, such as ``count``.
+    """
+    ranged = with_window_range(df, event_ms, size_ms, slide_ms, closed_before_ms)
+    slots = ranged.groupBy("first_window", "last_window", *keys).agg(*[c.alias(name) for name, c in counts.items()])
+    return (expand_windows(slots, size_ms, slide_ms).groupBy("window_start_ms", "window_end_ms", *keys)
+            .agg(*[F.sum(name).alias(name) for name in counts]))
 
 
 def with_window_bounds(df: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ time at or after its end. That rule is computed exactly from arrival order
 the windows still open for it.
 
 Plan shape for the leaderboard: scan -> arrival-order prefix max (one shuffle
-by arrival bucket) -> expand into open windows -> partial count -> shuffle by
-(window, item) -> final count -> partial top-N -> shuffle by window -> top-N.
+by arrival bucket) -> count per item and range of open windows -> expand into
+windows -> shuffle by (window, item) -> final count -> partial top-N -> shuffle by window -> top-N.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from eventide.functions.timefmt import format_millis
 from eventide.operators.ordering import running_aggregates
 from eventide.operators.ranking import top_n
 from eventide.operators.sketches import heavy_hitters
-from eventide.operators.windows import counted_windows, floor_div, ms_to_ts, with_window_bounds
+from eventide.operators.windows import count_per_window, counted_windows, floor_div, ms_to_ts, with_window_bounds
 from eventide.sources.tables import read_table
 
 # Leaderboard defaults: 60-minute windows sliding by 5 minutes, top 3.
@@ -49,14 +49,18 @@ def open_windows(arrivals: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int =
     return counted_windows(arrivals, "event_ms", size_ms, slide_ms, closed_before_ms="prev_max_ms")
 
 
+def count_open_windows(arrivals: DataFrame, keys: list[str], counts: dict, size_ms: int = WINDOW_MS,
+                       slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Counts per ``keys`` in the sliding windows that were still open when each line arrived."""
+    return count_per_window(arrivals, keys, counts, "event_ms", size_ms, slide_ms, closed_before_ms="prev_max_ms")
+
+
 def count_item_windows(behavior: DataFrame, behaviors=("pv",), size_ms: int = WINDOW_MS,
                        slide_ms: int = SLIDE_MS, order=("seq",)) -> DataFrame:
     """Counted rows per (window, item) for lines whose behaviour is one of ``behaviors``."""
     lines = with_arrival_watermark(behavior.select(*order, "ts_sec", "item_id", "behavior"), order)
     lines = lines.filter(F.col("behavior").isin(list(behaviors)))
-    win = open_windows(lines, size_ms, slide_ms)
-    counts = win.groupBy("window_start_ms", "window_end_ms", "item_id").agg(
-        F.count(F.lit(1)).alias("view_count"))
+    counts = count_open_windows(lines, ["item_id"], {"view_count": F.count("*")}, size_ms, slide_ms)
     return with_window_bounds(counts).select("window_start", "window_end", "item_id", "view_count")
 
 
@@ -84,8 +88,7 @@ def render_report(top: DataFrame) -> DataFrame:
 def rank_categories(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
     lines = with_arrival_watermark(behavior.select("seq", "ts_sec", "category_id", "behavior"))
     views = lines.filter((F.col("behavior") == "pv") & F.col("category_id").isNotNull())
-    counts = (open_windows(views).groupBy("window_start_ms", "window_end_ms", "category_id")
-              .agg(F.count(F.lit(1)).alias("view_count")))
+    counts = count_open_windows(views, ["category_id"], {"view_count": F.count("*")})
     ranked = top_n(with_window_bounds(counts), ["window_end"],
                    [F.col("view_count").desc(), F.col("category_id").asc()], n)
     return ranked.select("window_start", "window_end", "rank", "category_id", "view_count")
@@ -94,8 +97,7 @@ def rank_categories(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
 def rank_items_per_category(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
     lines = with_arrival_watermark(behavior.select("seq", "ts_sec", "category_id", "item_id", "behavior"))
     views = lines.filter((F.col("behavior") == "pv") & F.col("category_id").isNotNull())
-    counts = (open_windows(views).groupBy("window_start_ms", "window_end_ms", "category_id", "item_id")
-              .agg(F.count(F.lit(1)).alias("view_count")))
+    counts = count_open_windows(views, ["category_id", "item_id"], {"view_count": F.count("*")})
     ranked = top_n(with_window_bounds(counts), ["window_end", "category_id"],
                    [F.col("view_count").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_start", "window_end", "category_id", "rank", "item_id", "view_count")
@@ -104,8 +106,7 @@ def rank_items_per_category(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
 def rank_items_by_behavior(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
     lines = with_arrival_watermark(behavior.select("seq", "ts_sec", "item_id", "behavior"))
     kept = lines.filter(F.col("behavior").isin(list(BEHAVIORS)))
-    counts = (open_windows(kept).groupBy("behavior", "window_start_ms", "window_end_ms", "item_id")
-              .agg(F.count(F.lit(1)).alias("event_count")))
+    counts = count_open_windows(kept, ["behavior", "item_id"], {"event_count": F.count("*")})
     ranked = top_n(with_window_bounds(counts), ["behavior", "window_end"],
                    [F.col("event_count").desc(), F.col("item_id").asc()], n)
     return ranked.select("behavior", "window_start", "window_end", "rank", "item_id", "event_count")
@@ -114,8 +115,7 @@ def rank_items_by_behavior(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
 def count_item_behaviors(behavior: DataFrame) -> DataFrame:
     lines = with_arrival_watermark(behavior.select("seq", "ts_sec", "item_id", "behavior"))
     kept = lines.filter(F.col("behavior").isin(list(BEHAVIORS)))
-    counts = open_windows(kept).groupBy("window_start_ms", "window_end_ms", "item_id").agg(
-        *[F.count_if(F.col("behavior") == b).alias(b) for b in BEHAVIORS])
+    counts = count_open_windows(kept, ["item_id"], {b: F.count_if(F.col("behavior") == b) for b in BEHAVIORS})
     return with_window_bounds(counts).select("window_start", "window_end", "item_id", *BEHAVIORS)
 
 

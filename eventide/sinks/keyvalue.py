@@ -12,12 +12,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def last_write_wins(entries: DataFrame, key: str, value: str, order: str) -> DataFrame:
-    """One entry per key: the value of the row that comes last in ``order``."""
-    return entries.groupBy(key).agg(F.max_by(value, order).alias(value))
 
 
 def sync_key_values(entries: DataFrame, deletions: DataFrame, factory: Callable[[], object],

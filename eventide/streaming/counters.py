@@ -33,6 +33,7 @@ class WindowCountTotals:
     def __init__(self, spark: SparkSession, state_dir: str, size_ms: int = COUNT_WINDOW_MS):
         self.spark = spark
         self.size_ms = size_ms
+        self.written: DataFrame | None = None
         self.per_key = VersionedTable(spark, f"{state_dir}/key_totals", KEY_TOTALS)
         self.overall = VersionedTable(spark, f"{state_dir}/all_total", ALL_TOTAL)
 
@@ -69,10 +70,12 @@ class WindowCountTotals:
             # Totals are saved with the batch; the end-of-input step only emits.
             self.per_key.save(new_keys, suffix)
             self.overall.save(self.spark.createDataFrame([(all_prior + added_all,)], ALL_TOTAL), suffix)
-        result = out.persist()
-        result.count()
+        if self.written is not None:
+            self.written.unpersist()
+        self.written = out.persist()  # until the next batch, when it has been written
+        self.written.count()
         finished.unpersist()
-        return result
+        return self.written
 
 
 def run_counter_windows_stream(spark: SparkSession, source: str, output: str, checkpoint: str,

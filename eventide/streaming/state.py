@@ -35,11 +35,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def _attempt_name() -> str:
     return f"attempt={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 

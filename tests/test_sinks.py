@@ -7,6 +7,9 @@ import os
 import sqlite3
 import uuid
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from eventide.plans.agents import parent_deletions, parent_entries
 from eventide.sinks.jdbc import append_batch
 from eventide.sinks.keyvalue import sync_key_values
@@ -127,3 +130,15 @@ def test_decode_and_router_jobs_write_quarantine_and_side_output(spark, scratch,
     rows = late_event_router(spark, odd)
     assert spark.read.parquet(f"{scratch}/main").count() == rows.filter("status != 'too_late'").count()
     assert spark.read.parquet(f"{scratch}/side").count() == rows.filter("status = 'too_late'").count()
+
+
+def test_result_tables_are_written_once_or_shown(spark, tmp_path, capsys):
+    from eventide.sinks.files import write_result
+
+    rows, path = spark.range(3), str(tmp_path / "result")
+    write_result(rows, path)
+    assert spark.read.parquet(path).count() == 3
+    with pytest.raises(AnalysisException):
+        write_result(rows, path)
+    write_result(rows, fmt="console")
+    assert "id" in capsys.readouterr().out
