@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,24 +20,62 @@ from pyspark.sql import functions as F
 from eventide.llm.decontamination import words_of
 from eventide.llm.session import prepare
 
-#: Common notices by SPDX identifier: short statements and openings of headers.
-TEMPLATES = {
+
+def _gnu(kind: str, version: str) -> list[str]:
+    """Statement and standard headers of a GNU license."""
+    name = f"GNU {kind} Public License"
+    return [f"licensed under the {name}, version {version}",
+            f"under the terms of the {name} as published by the Free Software Foundation, either version {version}",
+            f"under the terms of the {name} version {version} as published by the Free Software Foundation"]
+
+
+def _creative_commons(short: str, terms: str) -> list[str]:
+    """Statements of a Creative Commons license, and how its legal code begins: the variants share most of the rest."""
+    name = f"Creative Commons {terms} 4.0 International"
+    return [f"Licensed under CC {short} 4.0", f"licensed under a {name} License",
+            f"you accept and agree to be bound by the terms and conditions of this {name} Public License"]
+
+
+#: Statements and headers of common notices by SPDX identifier.
+_STATEMENTS = {
+    "AGPL-3.0": _gnu("Affero General", "3"),
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
-                     "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC0-1.0": ["Licensed under CC0 1.0", "has waived all copyright and related or neighboring rights to"],
+    "GPL-1.0": _gnu("General", "1"),
+    "GPL-2.0": _gnu("General", "2"),
+    "GPL-3.0": _gnu("General", "3"),
+    "ISC": ["Licensed under the ISC License", "Released under the ISC License"],
+    "LGPL-2.0": _gnu("Library General", "2"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General", "3"),
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
 
+def _full_texts() -> dict[str, str]:
+    """Terms of common licenses, without copyright lines and appendices, by SPDX identifier."""
+    folder = files("eventide.llm") / "license_texts"
+    return {text.name.removesuffix(".txt"): text.read_text(encoding="utf-8") for text in folder.iterdir()}
+
+
+_FULL = _full_texts()
+#: What is looked for by default: statements, headers and full texts.
+TEMPLATES = {name: texts + ([_FULL[name]] if name in _FULL else []) for name, texts in _STATEMENTS.items()}
+
+
 def _increasing(values: list[int]) -> list[int]:
     """Indexes of a longest increasing subsequence, by patience sorting."""
     tops: list[int] = []
@@ -80,7 +119,7 @@ def find_notices(words: list[bytes], templates: list[tuple[str, list[bytes]]], c
     found, distinct = [], set(words)
     for name, template in templates:
         size = len(template)
-        if sum(w in distinct for w in template) < coverage * size:
+        if len(words) < coverage * size or sum(w in distinct for w in template) < coverage * size:
             continue
         # Windows of one and a half templates, half a template apart: each copy lies whole in one.
         own, step = set(template), max(1, size // 2)

@@ -45,5 +45,22 @@ def test_planted_notices(spark):
     assert len(next(r for r in got if r.doc_id == 100).notices) == 4
 
 
+def test_headers_and_full_texts(spark):
+    """Usual notices in made-up documents, each under its own name."""
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+           "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    rows = [("All rights reserved.", "LicenseRef-All-Rights-Reserved"), (gnu.format("General", 3), "GPL-3.0"),
+            (gnu.format("General", 2).replace(", either", "; either"), "GPL-2.0"), (gnu.format("Lesser General", 2.1), "LGPL-2.1"),
+            (gnu.format("Lesser General", 3), "LGPL-3.0"), (gnu.format("Affero General", 3), "AGPL-3.0")]
+    full = {name: texts[-1] for name, texts in TEMPLATES.items() if len(texts[-1]) > 500}
+    assert {"AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0",
+            "MIT", "MPL-2.0"} <= full.keys()
+    rows += [(f"Copyright (c) 2020 Some Author\n{text}", name) for name, text in full.items()]
+    docs = [(i, f"A story about a program.\n\n{text}\nIt goes on after the notice.") for i, (text, _) in enumerate(rows)]
+    for r in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect():
+        assert r.licenses == [rows[r.doc_id][1]], r.doc_id
+        assert len(r.notices) == 1
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
