@@ -7,6 +7,7 @@ written as Parquet and reread as the next stage's docs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.llm.decontamination import find_benchmark_text
 from eventide.llm.mixing import mix_sources, write_order
@@ -39,8 +40,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Write the mix as coded token ids; return each document's place, length and checksum in the files."""
-    return coded_documents(spark, docs)
+    """Write the mix as coded token ids, in its order; return each document's place, length and checksum in the files."""
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return coded_documents(spark, placed, order=("_file", "_row"))
 
 
 STAGES = [

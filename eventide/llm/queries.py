@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +38,10 @@ def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return coded_documents(spark, read_corpus(spark, base_dir, "documents"))
 
 
-def coded_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def coded_documents(spark: SparkSession, docs: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
     """Write documents as token-id files in the shared scratch folder and read back what they hold."""
     path = f"{scratch_root(spark)}/token-ids"
-    write_token_files(docs, path, tokenizer_json(), end_id=2)
+    write_token_files(docs, path, tokenizer_json(), end_id=2, order=order)
     return read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

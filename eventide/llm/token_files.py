@@ -1,4 +1,4 @@
-"""Token-id files: documents as range-coded ids in ascending id order.
+"""Token-id files: documents as range-coded ids in a chosen order.
 
 The files are Parquet, so Spark's committer decides what counts as written and
 a repeated task leaves nothing twice. Each row is a segment: some whole
@@ -8,7 +8,7 @@ blocks (see ``id_coder``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -116,18 +116,21 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
-                      id_col: str = "doc_id", text_col: str = "text") -> None:
+                      id_col: str = "doc_id", text_col: str = "text", order: Sequence[str] | None = None) -> None:
     """Encode every whole text and write the ids below ``path``, which must be new.
 
     ``tokenizer_json`` is the content of a tokenizer file whose tokens never
     span white space; it travels to the executors with the task. ``end_id`` is
-    appended to each document. Null texts count as empty; rows with a null id
-    come first; repeated rows are all written; other columns are ignored.
+    appended to each document. The files hold the documents in ascending
+    ``order`` of these columns, by default id and text, nulls first. Null texts
+    count as empty; repeated rows are all written; other columns are ignored.
     """
     prepare(docs.sparkSession)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-     .repartitionByRange(partitions, "id").sortWithinPartitions("id", "text")
+    places = {f"place{i}": F.col(name) for i, name in enumerate(order or ())}
+    keys = list(places) or ["id", "text"]
+    (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *[c.alias(k) for k, c in places.items()])
+     .repartitionByRange(partitions, *(places or ["id"])).sortWithinPartitions(*keys).select("id", "text")
      .mapInPandas(_write(tokenizer_json, end_id), _SEGMENT)
      .write.parquet(path))
 

@@ -9,6 +9,7 @@ def test_stages_on_odd_tables(spark, odd, scratch):
     columns = docs.columns
     for number, (_, stage) in enumerate(STAGES):
         before = docs.count()
+        mixed = [r.doc_id for r in docs.orderBy("_metadata.file_path", "_metadata.row_index").collect()]
         stage(spark, docs, odd).write.parquet(f"{scratch}/{number}")
         docs = spark.read.parquet(f"{scratch}/{number}")
         if number < len(STAGES) - 1:
@@ -17,3 +18,5 @@ def test_stages_on_odd_tables(spark, odd, scratch):
             assert docs.count() < before
     assert docs.count() == before
     assert docs.agg({"n_tokens": "sum"}).first()[0] > 0
+    # Token files keep the order of the mix, which isn't that of the ids.
+    assert [r.doc_id for r in docs.orderBy("start").collect()] == mixed != sorted(mixed, key=lambda i: (i is not None, i))
