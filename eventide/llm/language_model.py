@@ -1,15 +1,16 @@
 """Two-level hierarchical Pitman-Yor language model over a whole corpus.
 
 Every word is a customer in the restaurant of its context, the word before it.
-Frequent words have restaurants of their own; the rest share a fixed number,
-chosen by hash. Each table there is a customer of the parent restaurant, which
-all contexts share and which knows every word. Gibbs sweeps seat the customers
+Each table there is a customer of the parent restaurant, which all contexts
+share and which knows every word. Gibbs sweeps seat the customers
 anew; the tables per word, averaged over sweeps, give the predictive
 probabilities.
 
 Words are dealt out by hash. A frequent word is dealt out by context as well,
-so that no task gets all of it. A task seats its own words, with the totals of
-restaurants estimated from its share; scores use the exact totals of all.
+so that no task gets all of it. A task seats its own words, with the tables of
+restaurants estimated from its share; scores use the exact totals of all. Tasks
+send their sums by context to where a context's sums are added up, and get the
+totals of their own contexts back.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from eventide.llm.shingles import mix64, words_of
 
 #: A word is frequent from this share of all words on, so there are at most as many as its inverse.
 FREQUENT = 1 / 8192
-SHARED_CONTEXTS = 4096
 #: Words that one task counts and scores, about, and that are dealt out together.
 TASK_WORDS = 3_000_000
 CHUNK_WORDS = 2_000_000
@@ -53,6 +53,15 @@ def tokens_of(text: str | None) -> np.ndarray:
     return found
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed, as checkpoints keep rows as they are and every token is in them."""
+    return zlib.compress(values.tobytes(), 1)
+
+
+def _unpack(packed: pd.Series, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(b), kind) for b in packed]
+
+
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
     ids, tokens, size = [], [], 0
     for batch in batches:
@@ -84,10 +93,7 @@ def _deal(frequent: np.ndarray, tasks: int):
             words = np.concatenate(tokens)
             before = np.roll(words, 1)
             before[np.cumsum(sizes) - sizes] = START
-            place = np.searchsorted(frequent, before) % max(1, len(frequent))
-            own = frequent[place] == before if len(frequent) else np.zeros(len(words), bool)
-            context = np.where(own, place, len(frequent) + (before % np.uint64(SHARED_CONTEXTS)).astype(np.int64)).astype(np.uint16)
-            spread = np.where(np.isin(words, frequent), context, 0).astype(np.uint64)
+            spread = np.where(np.isin(words, frequent), before, np.uint64(0))
             task = (mix64(words + spread) % np.uint64(tasks)).astype(np.uint32)
             order = np.argsort(task, kind="stable")
             null = np.array([pd.isna(i) for i in ids])
@@ -98,25 +104,35 @@ def _deal(frequent: np.ndarray, tasks: int):
             rows = []
             for number, part in enumerate(np.split(order, ends[:-1])):
                 known, word = np.unique(words[part], return_inverse=True)
+                contexts, context = np.unique(before[part], return_inverse=True)
                 # One of the tasks also gets the documents' ids.
                 head = (doc_ids.tobytes(), null.tobytes()) if number == chunk % tasks else (b"", b"")
-                rows.append((number, chunk, known.tobytes(), word.astype(np.uint32).tobytes(), context[part].tobytes(),
-                             doc[part].tobytes(), *head))
+                rows.append((number, chunk, _pack(known), _pack(word.astype(np.uint32)), _pack(contexts),
+                             _pack(context.astype(np.uint32)), _pack(doc[part]), *head))
             chunk += 1
             yield pd.DataFrame(rows, columns=_DEALT_NAMES)
     return run
 
 
-_DEALT = ("task int, chunk long, known binary, word binary, context binary, doc binary, doc_ids binary, nulls binary")
+_DEALT = ("task int, chunk long, known binary, word binary, contexts binary, context binary, doc binary, doc_ids binary, nulls binary")
 _DEALT_NAMES = [column.split()[0] for column in _DEALT.split(", ")]
 
 
+def _joined(known: pd.Series, places: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of several rows, and each token's place among them."""
+    lists = _unpack(known, np.uint64)
+    values, place = np.unique(np.concatenate(lists), return_inverse=True)
+    at = np.cumsum([0] + [len(some) for some in lists])
+    return values, np.concatenate([place[p.astype(np.int64) + s] for p, s in zip(_unpack(places, np.uint32), at, strict=False)])
+
+
 @dataclass
 class Share:
     """One task's words: tokens, and the cells (word, context) of training tokens."""
 
     doc: np.ndarray        # of each token: row, held out, number in its chunk
     words: np.ndarray      # distinct
+    contexts: np.ndarray   # distinct
     cell: np.ndarray       # of each token
     cell_word: np.ndarray
     cell_context: np.ndarray
@@ -125,14 +141,12 @@ class Share:
 
     @classmethod
     def of(cls, rows: pd.DataFrame, seed: int) -> Share:
-        join = lambda name, kind: np.concatenate([np.frombuffer(b, kind) for b in rows[name]])
-        doc = np.concatenate([np.frombuffer(b, np.uint16).astype(np.int64) + (i << 16) for i, b in enumerate(rows["doc"])])
-        words, place = np.unique(join("known", np.uint64), return_inverse=True)
-        at = np.cumsum([0] + [len(b) // 8 for b in rows["known"]])
-        word = np.concatenate([place[np.frombuffer(b, np.uint32).astype(np.int64) + s] for b, s in zip(rows["word"], at, strict=False)])
-        cells, cell = np.unique(word << 16 | join("context", np.uint16), return_inverse=True)
+        doc = np.concatenate([d.astype(np.int64) + (i << 16) for i, d in enumerate(_unpack(rows["doc"], np.uint16))])
+        words, word = _joined(rows["known"], rows["word"])
+        contexts, context = _joined(rows["contexts"], rows["context"])
+        cells, cell = np.unique(word * len(contexts) + context, return_inverse=True)
         counts = np.bincount(cell[doc >> 15 & 1 == 0], minlength=len(cells))
-        return cls(doc, words, cell, cells >> 16, cells & 0xFFFF, counts, seed)
+        return cls(doc, words, contexts, cell, cells // len(contexts), cells % len(contexts), counts, seed)
 
 
 def seat(counts: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -153,8 +167,8 @@ def seat(counts: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.n
     return tables
 
 
-def average_tables(share: Share, tasks: int, frequent: np.ndarray, frequent_counts: np.ndarray) -> np.ndarray:
-    """Tables of each cell, averaged over the sweeps after the burn-in."""
+def average_tables(share: Share, tasks: int, frequent: np.ndarray, frequent_counts: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Tables of each cell, averaged over the sweeps after the burn-in; ``cells`` are those of each context in all tasks."""
     rng, used = np.random.default_rng(share.seed), np.flatnonzero(share.counts)
     counts, word, context = share.counts[used], share.cell_word[used], share.cell_context[used]
     # A frequent word's other contexts are with other tasks.
@@ -164,11 +178,12 @@ def average_tables(share: Share, tasks: int, frequent: np.ndarray, frequent_coun
         often = frequent[place] == share.words
         own = np.bincount(word, counts, len(share.words))
         scale[often] = np.maximum(1, frequent_counts[place[often]] / np.maximum(1, own[often]))
+    others = cells / np.maximum(1, np.bincount(context, minlength=len(cells)))
     tables, total = np.ones(len(used)), np.zeros(len(used))
     for sweep in range(SWEEPS):
         of_word = np.bincount(word, tables, len(share.words)) * scale
         parent = np.maximum(of_word - PARENT_DISCOUNT, 0.5) / (PARENT_STRENGTH + tables.sum() * tasks)
-        of_context = np.bincount(context, tables, 1 << 16) * tasks
+        of_context = np.bincount(context, tables, len(cells)) * others
         tables = seat(counts, (STRENGTH + DISCOUNT * of_context[context]) * parent[word], rng)
         if sweep >= BURN_IN:
             total += tables
@@ -187,52 +202,91 @@ def _shares(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Sha
         yield rows, Share.of(rows, task)
 
 
-def _count(tasks: int, frequent: np.ndarray, frequent_counts: np.ndarray):
+_SUMS = "task int, kind int, key long, n double, tables double, contexts binary, customers binary, seated binary"
+_SUMS_NAMES = [column.split()[0] for column in _SUMS.split(", ")]
+_TOTALS = "task int, contexts binary, customers binary, seated binary"
+
+
+def _by_context(share: Share, tasks: int, seated: np.ndarray) -> pd.DataFrame:
+    """Customers and ``seated`` of each context, packed by where the context's sums are added up (kind 0)."""
+    customers = np.bincount(share.cell_context, share.counts, len(share.contexts))
+    seated = np.bincount(share.cell_context, seated, len(share.contexts))
+    key = (mix64(share.contexts) % np.uint64(tasks)).astype(np.int64)
+    order = np.argsort(key, kind="stable")
+    keys, first = np.unique(key[order], return_index=True)
+    return pd.DataFrame([(share.seed, 0, k, customers[p].sum(), seated[p].sum(), _pack(share.contexts[p]), _pack(customers[p]), _pack(seated[p]))
+                         for k, p in zip(keys, np.split(order, first[1:]), strict=True)], columns=_SUMS_NAMES)
+
+
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Replace each task's sums by the totals of all tasks."""
+    lists = _unpack(rows["contexts"], np.uint64)
+    contexts, at = np.unique(np.concatenate(lists), return_inverse=True)
+    ends = np.cumsum([len(some) for some in lists])[:-1]
+    add = lambda name: np.bincount(at, np.concatenate(_unpack(rows[name], np.float64)), len(contexts))[at]
+    totals = {name: [_pack(part) for part in np.split(add(name), ends)] for name in ("customers", "seated")}
+    return pd.DataFrame({"task": rows["task"].to_numpy(), "contexts": rows["contexts"].to_numpy(), **totals})
+
+
+def _totals(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Customers and seated of a share's contexts, in their order."""
+    order = np.argsort(np.concatenate(_unpack(rows["contexts"], np.uint64)))
+    customers, seated = (np.concatenate(_unpack(rows[name], np.float64))[order] for name in ("customers", "seated"))
+    return customers, seated
+
+
+def _count_cells(tasks: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Customers and tables by context (kind 0), frequent word (1), and in all, of other words (2)."""
         for _, share in _shares(batches):
-            tables = average_tables(share, tasks, frequent, frequent_counts)
-            sums = []
-            for kind, group in ((0, share.cell_context), (1, np.searchsorted(frequent, share.words)[share.cell_word])):
-                chosen = np.flatnonzero(share.counts if kind == 0 else share.counts * np.isin(share.words, frequent)[share.cell_word])
-                keys, at = np.unique(group[chosen], return_inverse=True)
-                sums.append(pd.DataFrame({"kind": kind, "key": keys, "n": np.bincount(at, share.counts[chosen], len(keys)),
-                                          "tables": np.bincount(at, tables[chosen], len(keys))}))
-            rare = ~np.isin(share.words, frequent)
-            seen = np.bincount(share.cell_word, share.counts, len(share.words)) > 0
-            sums.append(pd.DataFrame({"kind": [2], "key": [0], "n": [float((rare & seen).sum())], "tables": [0.0]}))
-            yield pd.concat(sums)
+            yield _by_context(share, tasks, share.counts > 0)
     return run
 
 
-def _score(tasks: int, frequent, frequent_counts, shared):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        customers, tables_of, word_counts, word_tables, distinct = shared.value
-        all_tables = tables_of.sum()
-        for rows, share in _shares(batches):
-            tables = average_tables(share, tasks, frequent, frequent_counts)
-            count = np.bincount(share.cell_word, share.counts, len(share.words))
-            of_word = np.bincount(share.cell_word, tables, len(share.words))
-            if len(frequent):
-                place = np.searchsorted(frequent, share.words) % len(frequent)
-                often = frequent[place] == share.words
-                count[often], of_word[often] = word_counts[place[often]], word_tables[place[often]]
-            parent = (of_word - PARENT_DISCOUNT * (count > 0)
-                      + (PARENT_STRENGTH + PARENT_DISCOUNT * distinct) / (distinct + 1)) / (PARENT_STRENGTH + all_tables)
-            context = share.cell_context
-            chance = (share.counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * tables_of[context]) * parent[share.cell_word]
-                      ) / (STRENGTH + customers[context])
-            docs, at = np.unique(share.doc, return_inverse=True)
-            of_token = share.cell_word[share.cell]
-            found = pd.DataFrame({
-                "doc": (docs & 0xFFFF).astype(np.uint16), "n": np.bincount(at).astype(np.uint32),
-                "known": np.bincount(at, count[of_token] > 0).astype(np.uint32),
-                "counts_score": np.bincount(at, np.log10(count + 1)[of_token]),
-                "score": np.bincount(at, np.log10(chance)[share.cell])})
-            ends = np.searchsorted(docs, np.arange(len(rows) + 1) << 16)
-            packed = [[found[c].to_numpy()[a:b].tobytes() for c in found] for a, b in itertools.pairwise(ends)]
-            yield pd.DataFrame(packed, columns=list(found)).assign(
-                chunk=rows["chunk"].to_numpy(), doc_ids=rows["doc_ids"].to_numpy(), nulls=rows["nulls"].to_numpy())[_SCORED_NAMES]
+def _count(tasks: int, frequent: np.ndarray, frequent_counts: np.ndarray):
+    def run(rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        """Customers and tables by context (kind 0), frequent word (1), and in all, of other words (2); tables by cell (3)."""
+        share = Share.of(rows, int(rows["task"].iloc[0]))
+        tables = average_tables(share, tasks, frequent, frequent_counts, _totals(totals)[1])
+        often = np.isin(share.words, frequent)
+        chosen = np.flatnonzero(share.counts * often[share.cell_word])
+        keys, at = np.unique(np.searchsorted(frequent, share.words)[share.cell_word[chosen]], return_inverse=True)
+        words = pd.DataFrame({"kind": 1, "key": keys, "n": np.bincount(at, share.counts[chosen], len(keys)),
+                              "tables": np.bincount(at, tables[chosen], len(keys))})
+        seen = np.bincount(share.cell_word, share.counts, len(share.words)) > 0
+        rest = pd.DataFrame({"kind": [2, 3], "key": 0, "n": [float((~often & seen).sum()), 0.0], "tables": 0.0,
+                             "seated": [None, _pack(tables.astype(np.float32))]})
+        return pd.concat([_by_context(share, tasks, tables), words, rest]).assign(task=share.seed)[_SUMS_NAMES]
+    return run
+
+
+def _score(frequent: np.ndarray, shared):
+    def run(rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        word_counts, word_tables, distinct, all_tables = shared.value
+        share, own = Share.of(rows, int(rows["task"].iloc[0])), totals["contexts"].isna()
+        tables = _unpack(totals.loc[own, "seated"], np.float32)[0].astype(np.float64)
+        customers, tables_of = _totals(totals[~own])
+        count = np.bincount(share.cell_word, share.counts, len(share.words))
+        of_word = np.bincount(share.cell_word, tables, len(share.words))
+        if len(frequent):
+            place = np.searchsorted(frequent, share.words) % len(frequent)
+            often = frequent[place] == share.words
+            count[often], of_word[often] = word_counts[place[often]], word_tables[place[often]]
+        parent = (of_word - PARENT_DISCOUNT * (count > 0)
+                  + (PARENT_STRENGTH + PARENT_DISCOUNT * distinct) / (distinct + 1)) / (PARENT_STRENGTH + all_tables)
+        context = share.cell_context
+        chance = (share.counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * tables_of[context]) * parent[share.cell_word]
+                  ) / (STRENGTH + customers[context])
+        docs, at = np.unique(share.doc, return_inverse=True)
+        of_token = share.cell_word[share.cell]
+        found = pd.DataFrame({
+            "doc": (docs & 0xFFFF).astype(np.uint16), "n": np.bincount(at).astype(np.uint32),
+            "known": np.bincount(at, count[of_token] > 0).astype(np.uint32),
+            "counts_score": np.bincount(at, np.log10(count + 1)[of_token]),
+            "score": np.bincount(at, np.log10(chance)[share.cell])})
+        ends = np.searchsorted(docs, np.arange(len(rows) + 1) << 16)
+        packed = [[found[c].to_numpy()[a:b].tobytes() for c in found] for a, b in itertools.pairwise(ends)]
+        return pd.DataFrame(packed, columns=list(found)).assign(
+            chunk=rows["chunk"].to_numpy(), doc_ids=rows["doc_ids"].to_numpy(), nulls=rows["nulls"].to_numpy())[_SCORED_NAMES]
     return run
 
 
@@ -278,18 +332,23 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     frequent, often = frequent[order], np.array([row.n for row in rows], np.float64)[order]
 
     tasks = max(1, math.ceil(total / TASK_WORDS))
-    dealt = materialize(texts.mapInPandas(_deal(frequent, tasks), _DEALT).repartition(tasks, "task"))
-    sums = (dealt.mapInPandas(_count(tasks, frequent, often), "kind int, key long, n double, tables double")
-            .groupBy("kind", "key").agg(F.sum("n"), F.sum("tables")).collect())
-    totals = np.zeros((2, 2, 1 << 16))  # by context and by frequent word: customers, tables
+    dealt = materialize(texts.mapInPandas(_deal(frequent, tasks), _DEALT)).repartition(tasks, "task")
+    add_up = lambda sums: sums.where("kind = 0").groupBy("key").applyInPandas(_add_up, _TOTALS)
+    with_totals = lambda totals: dealt.groupBy("task").cogroup(totals.groupBy("task"))
+    cells = add_up(dealt.mapInPandas(_count_cells(tasks), _SUMS))
+    counted = materialize(with_totals(cells).applyInPandas(_count(tasks, frequent, often), _SUMS))
+    sums = (counted.where("kind < 3").groupBy("kind", F.when(F.col("kind") == 1, F.col("key")).otherwise(0))
+            .agg(F.sum("n"), F.sum("tables")).collect())
+    totals = np.zeros((2, len(frequent)))  # by frequent word: customers, tables
     for kind, key, n, tables in sums:
-        if kind < 2:
-            totals[kind, :, key] = n, tables
-    distinct = sum(n for kind, _, n, _ in sums if kind == 2) + (totals[1, 0] > 0).sum()
-    trained = int(totals[0, 0].sum())
-
-    shared = spark.sparkContext.broadcast((*totals[0], *totals[1], distinct))
-    whole = dealt.mapInPandas(_score(tasks, frequent, often, shared), _SCORED).groupBy("chunk").applyInPandas(
+        if kind == 1:
+            totals[:, key] = n, tables
+    distinct = sum(n for kind, _, n, _ in sums if kind == 2) + (totals[0] > 0).sum()
+    trained, all_tables = (int(sum(r[2] for r in sums if r[0] == 0)), sum(r[3] for r in sums if r[0] == 0))
+
+    shared = spark.sparkContext.broadcast((*totals, distinct, all_tables))
+    known = add_up(counted).unionByName(counted.where("kind = 3").select("task", "contexts", "customers", "seated"))
+    whole = with_totals(known).applyInPandas(_score(frequent, shared), _SCORED).groupBy("chunk").applyInPandas(
         _sum_chunk, "doc_id long, held_out boolean, n_tokens long, n_known long, counts_score double, score double")
     return whole.select(
         F.col("doc_id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),

@@ -39,6 +39,21 @@ def test_counts_base_and_gain(spark, monkeypatch):
     assert all(r.score < 0 and r.perplexity > 1 for r in got)
 
 
+def test_rare_words_are_contexts_of_their_own(spark, monkeypatch):
+    """40,000 rare words, each always followed by its own partner, against the same words with other partners."""
+    monkeypatch.setattr(lm, "TASK_WORDS", 100_000)
+    rng, pairs = random.Random(5), list(range(40_000))
+    held = [i for i in range(3000) if zlib.crc32(str(i).encode()) % 7 == 2]
+    learned = [i for i in range(3000) if i not in set(held)]
+    rows = []
+    for _ in range(4):
+        rng.shuffle(pairs)
+        rows += [(learned[len(rows)], " ".join(f"a{p} b{p}" for p in pairs[k:k + 100])) for k in range(0, len(pairs), 100)]
+    rows += [(held[0], " ".join(f"a{p} b{p}" for p in range(500))), (held[1], " ".join(f"a{p} b{(p + 1) % 500}" for p in range(500)))]
+    got = {r.doc_id: r.score for r in lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[held[0]] - got[held[1]]) / 500 > 4.2
+
+
 def test_seating_follows_the_restaurant_process():
     """Tables of many equal cells against customers seated one at a time."""
     rng = np.random.default_rng(1)
