@@ -19,6 +19,7 @@ from eventide.llm.neighbours import nearest_vectors
 from eventide.llm.quality import classify, train_text_model
 from eventide.llm.session import prepare
 from eventide.llm.token_files import read_token_files, write_token_files
+from eventide.llm.top_products import top_products
 from eventide.llm.url_filter import judge_urls
 from eventide.session import scratch_root
 from eventide.sources.tables import table_path
@@ -109,3 +110,12 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = read_corpus(spark, base_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def largest_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector, in steps of 1/64."""
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
+    # Floor makes whole numbers of non-finite ones too, so these stay as they are.
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
+    vectors = read_corpus(spark, base_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    return top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
