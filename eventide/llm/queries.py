@@ -21,6 +21,7 @@ from eventide.llm.session import prepare
 from eventide.llm.token_files import read_token_files, write_token_files
 from eventide.llm.top_products import top_products
 from eventide.llm.url_filter import judge_urls
+from eventide.llm.whitening import whiten
 from eventide.session import scratch_root
 from eventide.sources.tables import table_path
 
@@ -112,10 +113,19 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def embedding_steps(spark: SparkSession, base_dir: str, steps: int) -> DataFrame:
+    """Embeddings in whole steps of 1/``steps``, without those that hold null or non-finite numbers."""
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
+    whole = F.transform("embedding", lambda x: F.floor(steps * x.cast("double")).cast("double"))
+    return read_corpus(spark, base_dir, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+
+
 def largest_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth vector, in steps of 1/64."""
-    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
-    # Floor makes whole numbers of non-finite ones too, so these stay as they are.
-    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
-    vectors = read_corpus(spark, base_dir, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    vectors = embedding_steps(spark, base_dir, 64)
     return top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, in steps of 1/256."""
+    return whiten(embedding_steps(spark, base_dir, 256), components=4)
