@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from eventide.llm.licenses import scan_licenses
 from eventide.llm.mixing import mix_sources
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.neighbours import nearest_vectors
+from eventide.llm.prefix_trie import build_trie
 from eventide.llm.quality import classify, train_text_model
 from eventide.llm.session import prepare
 from eventide.llm.token_files import read_token_files, write_token_files
@@ -129,3 +132,38 @@ def largest_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first four whitened components of every embedding, in steps of 1/256."""
     return whiten(embedding_steps(spark, base_dir, 256), components=4)
+
+
+def list_digests(rows: DataFrame, key: str, id_col: str) -> DataFrame:
+    """SHA-256 of each key's distinct ids, ascending and joined by commas, as ``ids_sha256``.
+
+    Ids are joined in pieces by range first, so a key with very many ids passes
+    through its task as few long texts, one after another.
+    """
+    piece = F.array_join(F.transform(F.sort_array(F.collect_list(id_col)), lambda x: x.cast("string")), ",")
+    pieces = rows.groupBy(key, F.floor(F.col(id_col) / 65536).alias("_range")).agg(piece.alias("_ids"))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = lambda: pa.RecordBatch.from_pydict({key: pa.array([last], batch.schema.field(key).type), "ids_sha256": [state.hexdigest()]})
+        last = state = None
+        for batch in batches:
+            for name, ids in zip(batch.column(key).to_pylist(), batch.column("_ids").to_pylist(), strict=True):
+                if state and name == last:
+                    state.update(b"," + ids.encode())
+                    continue
+                if state:
+                    yield row()
+                last, state = name, hashlib.sha256(ids.encode())
+        if state:
+            yield row()
+    return (pieces.repartition(F.col(key)).sortWithinPartitions(key, "_range").select(key, "_ids")
+            .mapInArrow(digest, f"`{key}` {rows.schema[key].dataType.simpleString()}, ids_sha256 string"))
+
+
+def shared_prefixes(conversations: DataFrame) -> DataFrame:
+    """Every prefix that conversations start with, what it saves, and a digest of those that end there."""
+    trie = build_trie(conversations)
+    ends = list_digests(trie.ends, "node", "conv_id")
+    return trie.nodes.join(ends, "node", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ids_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
