@@ -37,10 +37,16 @@ def is_json_object(parsed: Column) -> Column:
 
 
 def is_one_object(text: Column) -> Column:
-    """Whether ``text`` is one JSON object by the standard, with nothing after it."""
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_: string>>",
-                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return (F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull()
+    """Whether ``text`` is one JSON object by the standard, with nothing after it.
+
+    The parser stops at the end of the first value. Inside a list and inside an
+    object, text after the value must go on as one or the other, and no text
+    can do both.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_: string>>", strict)
+    field = F.from_json(F.concat(F.lit('{"_":'), text, F.lit("}")), "_ struct<_: string>", {"mode": "PERMISSIVE", **strict})
+    return (F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull() & field["_"].isNotNull()
 
 
 def decode_logins(messages: DataFrame, body: str = "body",
