@@ -41,6 +41,19 @@ def agent_subtree_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return subtree_sizes(read_table(spark, base_dir, "agents"))
 
 
+def entry_changes(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keys that must be added, changed or removed to turn ``stored`` into ``wanted``.
+
+    Both hold kv_key and kv_value. Returns kv_key, change, old_value and
+    new_value; values are compared exactly, and equal ones give no row.
+    """
+    old = stored.select("kv_key", F.col("kv_value").alias("old_value"))
+    new = wanted.select("kv_key", F.col("kv_value").alias("new_value"))
+    change = (F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed"))
+    return (old.join(new, "kv_key", "full").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select("kv_key", change.alias("change"), "old_value", "new_value"))
+
+
 def run_parent_map_sync(spark: SparkSession, url: str, table: str, factory, properties: dict | None = None,
                         **partitioning) -> None:
     """Mirror the agent table of a relational database into a key-value store.

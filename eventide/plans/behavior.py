@@ -187,7 +187,7 @@ def run_hot_items_job(spark: SparkSession, csv_path: str, output: str, quarantin
 
     rows, bad = read_behavior_csv(spark, csv_path, with_arrival=True)
     bad.write.parquet(quarantine)
-    top = rank_hot_items(rows, order=("arrival_block", "arrival_row"))
+    top = rank_hot_items(rows, order=("arrival_byte", "arrival_row"))
     top.write.parquet(output)
     return spark.read.parquet(output)
 

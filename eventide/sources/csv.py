@@ -10,7 +10,6 @@ raw text; nothing is dropped silently.
 
 from __future__ import annotations
 
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,36 +40,45 @@ def read_behavior_csv(spark: SparkSession, path: str, with_arrival: bool = False
     """Rows of the log and the quarantined lines ``(raw_line)`` that did not parse.
 
     With ``with_arrival`` each row also gets its position in the log:
-    ``arrival_block`` (the file's place in name order, and the offset of the
-    file split holding the line) and ``arrival_row`` (rising with the line's
-    place inside that split). Together they order lines as the files list
-    them, which is the arrival order of a log landed in named chunks.
+    ``arrival_byte`` (where the file split holding the line starts, in bytes
+    of the whole log with its files in name order) and ``arrival_row`` (rising
+    with the line's place inside that split). Together they order lines as the
+    files list them, which is the arrival order of a log landed in named
+    chunks, in one folder or in nested ones.
     """
     configure_session(spark)
     # Without this, files beside a partition folder such as dt=1 are passed over.
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
     if with_arrival:
-        lines = _with_arrival_order(spark, lines)
+        lines = _with_arrival_order(spark, path, lines)
     parsed = _parse(lines)
-    extra = ["arrival_block", "arrival_row"] if with_arrival else []
+    extra = ["arrival_byte", "arrival_row"] if with_arrival else []
     rows = parsed.filter("__ok").select(*[F.col(f"__row.{f.name}").alias(f.name) for f in BEHAVIOR_CSV.fields],
                                         *extra)
     bad = parsed.filter(~F.col("__ok")).select(F.col("value").alias("raw_line"), *extra)
     return rows, bad
 
 
-def _with_arrival_order(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    # The files that Spark itself reads, in name order: metadata, one row per file.
-    # Local paths are listed as file:///x but reported as file:/x.
-    paths = sorted((re.sub("^file:/+", "file:/", path) for path in lines.inputFiles()), key=unquote)
-    files = spark.createDataFrame(list(enumerate(paths)), "file_index long, file_path string")
-    tagged = lines.select("value", F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("file_path"),
-                          F.col("_metadata.file_block_start").alias("block_start"),
+def file_starts(sizes: dict[str, int]) -> dict[str, int]:
+    """Where each file of a log starts, in bytes from the start of the first, in name order."""
+    starts, at = {}, 0
+    for path in sorted(sizes, key=unquote):
+        starts[path] = at
+        at += sizes[path]
+    return starts
+
+
+def _with_arrival_order(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
+    # Names and sizes only, one row per file; no content is read.
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+              .select("_metadata.file_path", "_metadata.file_size").collect())
+    starts = file_starts({f.file_path: f.file_size for f in listed})
+    files = spark.createDataFrame(list(starts.items()), "file_path string, file_start long")
+    tagged = lines.select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("block_start"),
                           F.monotonically_increasing_id().alias("arrival_row"))
-    # Split offsets stay below 2^44 bytes per file; the file index goes above.
-    block = F.col("file_index") * F.lit(1 << 44) + F.col("block_start")
-    known = F.when(F.col("file_index").isNull(), F.raise_error(F.concat(F.lit("no place in the log for "), "file_path")).cast("long"))
-    return tagged.join(files, "file_path", "left").select("value", known.otherwise(block).alias("arrival_block"), "arrival_row")
+    known = F.when(F.col("file_start").isNull(), F.raise_error(F.concat(F.lit("no place in the log for "), "file_path")).cast("long"))
+    return tagged.join(files, "file_path", "left").select(
+        "value", known.otherwise(F.col("file_start") + F.col("block_start")).alias("arrival_byte"), "arrival_row")
 
 
 def write_behavior_csv(df: DataFrame, path: str) -> None:

@@ -52,9 +52,20 @@ def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     return f"{folder.rstrip('/')}/{max(done)}" if done else None
 
 
+def new_attempt(folder: str) -> str:
+    """Path of a new attempt folder under ``folder``."""
+    return f"{folder.rstrip('/')}/{_attempt_name()}"
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     """Write ``df`` to a new attempt folder under ``folder``; nothing is overwritten."""
-    path = f"{folder.rstrip('/')}/{_attempt_name()}"
+    path = new_attempt(folder)
     df.write.format(fmt).save(path)
     return path
 
@@ -95,19 +106,22 @@ class VersionedTable:
     def latest(self) -> DataFrame:
         return self._read(self._versions())
 
+    def newest(self) -> int:
+        """Number of the last committed version, -1 if there is none."""
+        return max((number for number, _ in self._versions()), default=-1)
+
     def save(self, df: DataFrame, batch_id: int) -> None:
         write_attempt(df.select(*[f.name for f in self.schema.fields]), f"{self.root}/v={batch_id}")
         if batch_id not in self._written:
             self._written.append(batch_id)
         while len(self._written) > self.keep:
             old = self._written.pop(0)
-            fs, p = _fs(self.spark, f"{self.root}/v={old}")
-            fs.delete(p, True)
+            delete_folder(self.spark, f"{self.root}/v={old}")
 
 
-def write_batch(df: DataFrame, output: str, batch_id: int | str, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows; a later try of the same batch supersedes this one."""
-    write_attempt(df, f"{output.rstrip('/')}/{BATCH_PARTITION}={batch_id}", fmt)
+def write_batch(df: DataFrame, output: str, batch_id: int | str, fmt: str = "parquet") -> str:
+    """Write one micro-batch's rows and return where; a later try of the same batch supersedes this one."""
+    return write_attempt(df, f"{output.rstrip('/')}/{BATCH_PARTITION}={batch_id}", fmt)
 
 
 def committed_batches(spark: SparkSession, output: str) -> list[str]:

@@ -8,7 +8,7 @@ import pytest
 
 from eventide.functions.codec import decode_entities, decode_logins
 from eventide.operators.sketches import heavy_hitters
-from eventide.sources.csv import read_behavior_csv
+from eventide.sources.csv import file_starts, read_behavior_csv
 
 
 def test_log_files_in_odd_places_keep_their_lines(spark, scratch):
@@ -18,7 +18,7 @@ def test_log_files_in_odd_places_keep_their_lines(spark, scratch):
         with open(f"{scratch}/log/{name}", "w", encoding="utf-8") as out:
             out.write(text + "\n")
     rows, bad = read_behavior_csv(spark, f"{scratch}/log", with_arrival=True)
-    assert [r.user_id for r in rows.orderBy("arrival_block", "arrival_row").collect()] == [1, 4, 7]
+    assert [r.user_id for r in rows.orderBy("arrival_byte", "arrival_row").collect()] == [1, 4, 7]
     assert sorted(r.raw_line for r in bad.collect()) == ["4,5,6,buy,101,9", "4,5,abc,buy,101"]
 
 
@@ -35,3 +35,9 @@ def test_only_json_objects_decode(spark, text, valid):
     assert decode_entities(messages).first().is_valid == valid
     if text is None or b"\xff" not in text:
         assert decode_logins(messages.selectExpr("cast(value as string) as body")).first().is_valid == valid
+
+
+def test_logs_of_many_large_files_keep_their_order():
+    gigabytes = 1 << 37
+    starts = file_starts({f"part-{i:07d}": gigabytes for i in reversed(range(600_000))})
+    assert list(starts.values()) == [i * gigabytes for i in range(600_000)] and max(starts.values()) < 1 << 63
