@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK = 2048
+BLOCK = 1024
 _SLOTS = 10          # bits of a context table's index
 _MIX = 12            # bits of the shares of the three orders
 _LOW32 = np.uint64(0xFFFFFFFF)

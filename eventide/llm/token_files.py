@@ -8,12 +8,14 @@ blocks (see ``id_coder``).
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,11 +23,13 @@ from pyspark.sql import functions as F
 from eventide.llm.id_coder import CodedIds, decode_ids, encode_ids
 from eventide.llm.session import prepare
 
-#: Ids after which a segment ends; a longer document makes a longer segment.
-SEGMENT_IDS = 2 << 20
+#: Ids after which a segment ends, with the texts then at hand; long documents make longer segments.
+SEGMENT_IDS = 4 << 20
 #: Bytes of ids passed to Spark at once when files are read.
 READ_BYTES = 16 << 20
+#: Pieces remembered before those that were not met since are forgotten.
 _CACHED_PIECES = 150_000
+_SYMBOLS = string.punctuation.replace("'", "")
 _PIECES_AT_ONCE = 10_000
 #: Texts cut into pieces at once: pieces take many times the memory of their text.
 _TEXTS_AT_ONCE = 100
@@ -37,30 +41,77 @@ _SEGMENT = ("part int, segment int, n_ids long, doc_ids array<long>, lengths arr
 class PieceEncoder:
     """Encodes texts piece by piece, each distinct piece once while it is remembered.
 
-    Texts are cut at spaces and line ends, which the tokenizer drops and never
-    looks across, so the ids are those of the whole text.
+    Texts are cut at spaces and line ends, and pieces before the symbols they
+    end with. The tokenizer never looks across these places, so the ids are
+    those of the whole text.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > _CACHED_PIECES:
-            self.known.clear()
-        new = list(set().union(*pieces).difference(self.known))
-        for first in range(0, len(new), _PIECES_AT_ONCE):
-            some = new[first:first + _PIECES_AT_ONCE]
-            coded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, "<u4").tobytes()
-            ends = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(some) + 1))
-            for piece, start, end in zip(some, ends[:-1], ends[1:], strict=True):
-                self.known[piece] = ids[start:end]
-        return [b"".join([self.known[p] for p in some]) for some in pieces]
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        # Added tokens such as <|end|> hold symbols too; no cut may fall inside one.
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.held = tuple({symbols for name in added if (symbols := name[len(name.rstrip(_SYMBOLS)):])})
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        names = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(names.values(), default=0) + 1, bool)
+        if suffix:
+            self.ends_word[[i for name, i in names.items() if name.endswith(suffix)]] = True
+
+    def _learn(self, pieces: list[str]) -> None:
+        # Where the vocabulary marks the ends of words, plain words go as one text, which is faster.
+        for plain in (True, False):
+            group = [piece for piece in pieces if piece.isalpha() == plain]
+            for first in range(0, len(group), _PIECES_AT_ONCE):
+                some = group[first:first + _PIECES_AT_ONCE]
+                if plain:
+                    ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+                    ends = np.flatnonzero(self.ends_word[ids]) + 1
+                if not plain or len(ends) != len(some):
+                    coded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+                    ids = np.array(coded.ids, "<u4")
+                    ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(some)), "right")
+                raw, ends = ids.tobytes(), (4 * ends).tolist()
+                self.recent |= {piece: raw[start:end] for piece, start, end in zip(some, [0, *ends], ends)}
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece as little-endian unsigned 32-bit integers."""
+        if len(self.recent) > _CACHED_PIECES:
+            self.recent, self.older = {}, self.recent
+        found, new, unknown = list(map(self.recent.get, pieces)), [], set()
+        for i, piece in enumerate(pieces):
+            if found[i] is None and (ids := self.older.get(piece)) is not None:
+                found[i] = self.recent[piece] = ids
+            elif found[i] is None:
+                word = piece.rstrip(_SYMBOLS)
+                symbols = piece[len(word):]
+                if not symbols or not word or not word[-1].isalnum() or symbols.startswith(self.held):
+                    word, symbols = piece, ""
+                new.append((i, word, symbols))
+                unknown.update((word, symbols))
+        self.recent.setdefault("", b"")
+        self._learn([part for part in unknown if part not in self.recent])
+        for i, word, symbols in new:
+            found[i] = self.recent[pieces[i]] = self.recent[word] + self.recent[symbols]
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and how many each one has."""
+        pieces = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        distinct = pieces.flatten().dictionary_encode()
+        coded = self._ids(distinct.dictionary.to_pylist())
+        sizes = np.array([len(ids) // 4 for ids in coded], np.int64)
+        at = distinct.indices.to_numpy()
+        counts = sizes[at]
+        ends = np.cumsum(counts)
+        # The ids of each piece stand at its place among the distinct ones.
+        moved = np.repeat((np.cumsum(sizes) - sizes)[at] - (ends - counts), counts)
+        ids = np.frombuffer(b"".join(coded), "<u4")[moved + np.arange(len(moved))]
+        bounds = np.cumsum(pc.list_value_length(pieces).to_numpy())
+        return ids, np.diff(ends[bounds - 1], prepend=0)
 
 
 @lru_cache(1)
@@ -70,28 +121,28 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
 
 
 def _write(tokenizer_json: str, end_id: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer_json)
-        end, part = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
-        doc_ids, coded, size, segment = [], [], 0, 0
-
-        def flush() -> pd.DataFrame:
-            ids = encode_ids(np.frombuffer(b"".join(coded), "<u4"))
-            return pd.DataFrame({
-                "part": [part], "segment": [segment], "n_ids": [ids.count], "doc_ids": [doc_ids],
-                "lengths": [[len(c) // 4 for c in coded]], "known": [ids.ids], "shares": [ids.shares],
-                "words": [ids.words], "checksums": [ids.checksums], "payload": [ids.payload]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, part, segment = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        doc_ids, lengths, coded, size = [], [], [], 0
+
+        def flush() -> pa.RecordBatch:
+            ids = encode_ids(np.concatenate(coded))
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int32()), "segment": pa.array([segment], pa.int32()), "n_ids": [ids.count],
+                "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())), "lengths": pa.array([np.concatenate(lengths)], pa.list_(pa.int64())),
+                "known": [ids.ids], "shares": [ids.shares], "words": [ids.words], "checksums": [ids.checksums], "payload": [ids.payload]})
 
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            parts = (encoder.encode(texts[i:i + _TEXTS_AT_ONCE]) for i in range(0, len(texts), _TEXTS_AT_ONCE))
-            for doc_id, ids in zip(batch["id"], chain.from_iterable(parts), strict=True):
-                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                coded.append(ids + end)
-                size += len(ids) // 4 + 1
+            for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                some = batch.slice(first, _TEXTS_AT_ONCE)
+                ids, counts = encoder.encode(some.column("text"))
+                coded.append(np.insert(ids, np.cumsum(counts), end_id))
+                lengths.append(counts + 1)
+                doc_ids += some.column("id").to_pylist()
+                size += len(coded[-1])
                 if size >= SEGMENT_IDS:
                     yield flush()
-                    doc_ids, coded, size, segment = [], [], 0, segment + 1
+                    doc_ids, lengths, coded, size, segment = [], [], [], 0, segment + 1
         if coded:
             yield flush()
     return run
@@ -120,7 +171,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """Encode every whole text and write the ids below ``path``, which must be new.
 
     ``tokenizer_json`` is the content of a tokenizer file whose tokens never
-    span white space; it travels to the executors with the task. ``end_id`` is
+    span white space, nor a letter or digit and a symbol but for "'"; it travels to the executors with the task. ``end_id`` is
     appended to each document. The files hold the documents in ascending
     ``order`` of these columns, by default id and text, nulls first. Null texts
     count as empty; repeated rows are all written; other columns are ignored.
@@ -131,7 +182,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     keys = list(places) or ["id", "text"]
     (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *[c.alias(k) for k, c in places.items()])
      .repartitionByRange(partitions, *(places or ["id"])).sortWithinPartitions(*keys).select("id", "text")
-     .mapInPandas(_write(tokenizer_json, end_id), _SEGMENT)
+     .mapInArrow(_write(tokenizer_json, end_id), _SEGMENT)
      .write.parquet(path))
 
 

@@ -4,6 +4,7 @@ import zlib
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventide.llm import id_coder, token_files
@@ -32,7 +33,7 @@ def test_files_hold_the_tokenizers_ids(spark, scratch, monkeypatch):
     from tokenizers import Tokenizer
 
     texts = {1: "Hello, world! It's 2024.", 2: None, 3: "", 4: "  \n\n\t ", 5: "éÉ ß 漢字　仮名 x\x1cy\x85z",
-             6: "<|endoftext|>a <|STARTOFTEXT|>", 7: "á ́b ȩ́", 8: "word " * 20_000, -3: "ΣΑΣ İi don't can'T"}
+             6: "<|endoftext|>a <|STARTOFTEXT|> <|endoftext|> b<|endoftext|>., c.<|startoftext|>", 7: "á ́b ȩ́", 8: "word " * 20_000, -3: "ΣΑΣ İi don't can'T"}
     rows = [(k, v, 0) for k, v in texts.items()] + [(None, "no id", 0), (1, texts[1], 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")
     path = f"{scratch}/ids"
@@ -48,6 +49,14 @@ def test_files_hold_the_tokenizers_ids(spark, scratch, monkeypatch):
         at += len(want)
 
 
+def test_forgotten_pieces_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_files, "_CACHED_PIECES", 3)
+    encoder, texts = token_files.PieceEncoder(tokenizer_json()), ["one, two. (three)", "two two one!", "", "four' five 6.7;", "one three"]
+    for text in texts * 3:
+        ids, lengths = encoder.encode(pa.array([text, None]))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids and lengths.tolist() == [len(ids), 0]
+
+
 def test_empty_table(spark, scratch):
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/none", tokenizer_json(), 2)
     assert token_files.read_token_files(spark, f"{scratch}/none").collect() == []
