@@ -83,7 +83,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, most: f
     prepare(docs.sparkSession)
     plain = docs.drop("size", "source_size", "target", "draws")
     sized = (plain.withColumn("size", F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
-             .withColumn("_place", F.xxhash64(F.lit(seed), F.col(id_col), F.lit("order"))))
+             # Documents without an id are told apart by their texts; only hashes of texts are moved.
+             .withColumn("_place", F.xxhash64(F.lit(seed), id_col, F.when(F.col(id_col).isNull(), F.col(text_col)), F.lit("order")))
+             .withColumn("_text", F.xxhash64(text_col)))
     sources = (sized.groupBy(F.col(source_col).alias("s")).agg(F.sum("size"), F.count("*"))
                .orderBy(F.col("s").asc_nulls_last()).collect())
     sizes = [row[1] for row in sources]
@@ -102,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float, most: f
     totals = known.groupBy("_rank", "_part").agg(F.sum("size").alias("_all"))
     before = F.sum("_all").over(Window.partitionBy("_rank").orderBy("_part")) - F.col("_all")
     offsets = totals.select("_rank", "_part", before.alias("_before"))
-    inside = Window.partitionBy("_rank", "_part").orderBy("_place", id_col, text_col).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("_rank", "_part").orderBy("_place", id_col, "_text").rowsBetween(Window.unboundedPreceding, 0)
     streamed = known.join(offsets, ["_rank", "_part"]).withColumn(
         "_start", F.col("_before") + F.sum("size").over(inside) - F.col("size"))
 

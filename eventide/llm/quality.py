@@ -150,20 +150,23 @@ def _text_odds(model, text: Column) -> Column:
         score = model.value.scorer()
         for texts in batches:
             yield pd.DataFrame([score(t) for t in texts], columns=list(TARGETS))
-    return odds(text)
+    # As it is not deterministic for Spark, a filter on the result doesn't score all texts once more.
+    return odds.asNondeterministic()(text)
 
 
-def _credibility(groups: DataFrame, target: str) -> tuple[float, float]:
-    """Mean over all documents, and how many documents outweigh the level above."""
-    n, total, squares, between, count = groups.agg(
-        F.sum("n"), F.sum(target), F.sum(f"{target}_squares"),
-        F.sum(F.col(target) ** 2 / F.col("n")), F.count("*")).first()
+def _credibility(groups: DataFrame, above: DataFrame | None, target: str) -> float:
+    """How many documents outweigh the level above, by how far groups spread around its means.
+
+    ``above`` holds the groups that ``groups`` are parts of; None stands for all documents as one.
+    """
+    between = F.sum(F.col(target) ** 2 / F.col("n"))
+    n, total, squares, own, count = groups.agg(F.sum("n"), F.sum(target), F.sum(f"{target}_squares"), between, F.count("*")).first()
     if not n:
-        return 0.5, 1.0
-    mean = total / n
-    within = max(1e-6, (squares - between) / max(1, n - count))
-    spread = max(0.0, (between - n * mean ** 2 - (count - 1) * within) / n)
-    return mean, min(1e9, within / max(spread, 1e-12))
+        return 1.0
+    upper, uppers = (total ** 2 / n, 1) if above is None else above.agg(between, F.count("*")).first()
+    within = max(1e-6, (squares - own) / max(1, n - count))
+    spread = max(0.0, (own - upper - (count - uppers) * within) / n)
+    return min(1e9, within / max(spread, 1e-12))
 
 
 def _odds(p: Column) -> Column:
@@ -199,9 +202,8 @@ def classify(docs: DataFrame, model: TextModel, site_col: str = "source", path_c
     joined = odds.join(level, F.col(site_col).eqNullSafe(F.col("_a")) & F.col(path_col).eqNullSafe(F.col("_b")), "left")
     final = {}
     for t in TARGETS:
-        mean, site_weight = _credibility(sites, t)
-        _, path_weight = _credibility(paths, t)
-        mean = min(max(mean, 1e-6), 1 - 1e-6)
+        site_weight, path_weight = _credibility(sites, None, t), _credibility(paths, sites, t)
+        mean = min(max(sites.agg(F.sum(t) / F.sum("n")).first()[0] or 0.5, 1e-6), 1 - 1e-6)
         # A document's own judgement doesn't count towards what its site suggests.
         site = (site_weight * F.lit(mean) + F.col(f"_{t}_site") - chance[t]) / (site_weight + F.col("_site_n") - 1)
         path = (path_weight * site + F.col(f"_{t}_path") - chance[t]) / (path_weight + F.col("_n") - 1)

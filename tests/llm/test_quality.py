@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from eventide.llm.quality import classify, train_text_model
+from eventide.llm.quality import _credibility, classify, train_text_model
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +48,19 @@ def test_sites_move_unclear_documents(spark, labelled):
     assert rows[0, "junk"].quality < rows[5000, "lone"].quality < rows[1000, "fine"].quality
 
 
+def test_paths_spread_around_their_own_site(spark):
+    """Two sites far apart, whose paths differ no more than chance allows, against a plain analysis of variance."""
+    draws, rows = np.random.default_rng(4), []
+    for site, share in (("a", 0.2), ("b", 0.8)):
+        for path in range(20):
+            p = np.clip(draws.normal(share, 0.1, 50), 0, 1)
+            rows.append((site, path, 50, float(p.sum()), float((p ** 2).sum())))
+    paths = spark.createDataFrame(rows, "site string, path int, n long, toxic double, toxic_squares double")
+    sites = paths.groupBy("site").agg(*[F.sum(c).alias(c) for c in ("n", "toxic", "toxic_squares")])
+    assert _credibility(sites, None, "toxic") < 1
+    assert _credibility(paths, sites, "toxic") > 500
+
+
 def test_empty_tables(spark, labelled):
     docs, labels, _ = labelled
     model = train_text_model(docs, labels.limit(0))
