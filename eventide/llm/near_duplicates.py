@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.session import materialize, prepare
+from eventide.llm.session import materialize, prepare, release_memory
 from eventide.llm.shingles import band_keys, overlap, shingle_set, signature, words_of
 
 #: Coordinates per band, and the accepted chance to miss a pair at the threshold.
@@ -64,6 +64,7 @@ def _sign(size: int, bands: int):
                 "bands": list(band_keys(matrix, BAND_ROWS)),
                 "sketch": [row.tobytes() for row in matrix.astype(np.uint8)],
             })
+        release_memory()
     return run
 
 

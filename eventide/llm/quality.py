@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.session import materialize, prepare
+from eventide.llm.session import materialize, prepare, release_memory
 
 #: Labelled documents that the text model is fitted on, at most.
 SAMPLE_DOCS = 12_000
@@ -150,6 +150,8 @@ def _text_odds(model, text: Column) -> Column:
         score = model.value.scorer()
         for texts in batches:
             yield pd.DataFrame([score(t) for t in texts], columns=list(TARGETS))
+        del score
+        release_memory()
     # As it is not deterministic for Spark, a filter on the result doesn't score all texts once more.
     return odds.asNondeterministic()(text)
 

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.session import checkpoint_root, configure_session
 
-#: Rows and bytes of one Arrow batch: whole texts can be long, so a batch of
-#: the default 10,000 rows would not fit a Python worker.
-_ARROW = {
+#: Rows and bytes read, or sent to Python, at once. Whole texts can be long, so
+#: the defaults of 4,096 and 10,000 rows would take much memory.
+_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings plus bounded Arrow batches."""
+    """Apply the library's settings plus bounded batches."""
     configure_session(spark)
-    for key, value in _ARROW.items():
+    for key, value in _BATCHES.items():
         spark.conf.set(key, value)
     return spark
 
@@ -37,3 +41,11 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         conf.set(cleanup, before)
+
+
+def release_memory() -> None:
+    """Give this Python worker's freed memory back to the system: it stays idle beside later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

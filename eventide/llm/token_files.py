@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.id_coder import CodedIds, decode_ids, encode_ids
-from eventide.llm.session import prepare
+from eventide.llm.session import prepare, release_memory
 
 #: Ids after which a segment ends, with the texts then at hand; long documents make longer segments.
-SEGMENT_IDS = 4 << 20
+SEGMENT_IDS = 2 << 20
 #: Bytes of ids passed to Spark at once when files are read.
 READ_BYTES = 16 << 20
 #: Pieces remembered before those that were not met since are forgotten.
@@ -145,6 +145,8 @@ def _write(tokenizer_json: str, end_id: int):
                     doc_ids, lengths, coded, size, segment = [], [], [], 0, segment + 1
         if coded:
             yield flush()
+        del coded, lengths, doc_ids
+        release_memory()
     return run
 
 
@@ -164,6 +166,7 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "start": row.start + ends[first:last] - lengths[first:last], "n_tokens": lengths[first:last],
                     "ids": [raw[4 * (e - n):4 * e] for e, n in zip(ends[first:last], lengths[first:last], strict=True)]})
                 first = last
+    release_memory()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int,
