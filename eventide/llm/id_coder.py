@@ -17,8 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK = 512
-_SLOTS = 9           # bits of a context table's index
+BLOCK = 1024
+_SLOTS = 10          # bits of a context table's index
 _MIX = 12            # bits of the shares of the three orders
 _LOW32 = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
