@@ -34,16 +34,16 @@ def _pair(first: str, second: str) -> Layout:
     return Layout(f'{{"{first}":"","{second}":""}}', f"array({turns})")
 
 
-def _list(field: str, role: str, text: str) -> Layout:
+def _list(field: str, role: str, text: str, named: str) -> Layout:
     items = f"variant_get(record, '$.{field}', 'array<struct<{role}: string, {text}: string>>')"
-    named = f"case m.{role} when 'human' then 'user' when 'gpt' then 'assistant' else m.{role} end"
     return Layout(f'{{"{field}":[{{"{role}":"","{text}":""}}]}}',
                   f"transform({items}, m -> named_struct('role', {named}, 'text', m.{text}))")
 
 
 LAYOUTS = {
-    "messages": _list("messages", "role", "content"),
-    "conversations": _list("conversations", "`from`", "value"),
+    "messages": _list("messages", "role", "content", "m.role"),
+    "conversations": _list("conversations", "`from`", "value",
+                           "case m.`from` when 'human' then 'user' when 'gpt' then 'assistant' else m.`from` end"),
     "prompt_response": _pair("prompt", "response"),
     "prompt_completion": _pair("prompt", "completion"),
     "question_answer": _pair("question", "answer"),

@@ -13,6 +13,7 @@ TEXTS = ["", "plain", "</s>[INST] ok [/INST]", r"<\|end|>", r"<|end|>\n<|turn|>x
 def test_layouts_become_turns(spark):
     chats = [({"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": None}]}, "messages", [("user", "a"), ("assistant", "")]),
              ({"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}, "conversations", [("user", "a"), ("assistant", "b")]),
+             ({"messages": [{"role": "human", "content": "a"}, {"role": "gpt", "content": "b"}]}, "messages", [("human", "a"), ("gpt", "b")]),
              ({"prompt": "a", "response": "b"}, "prompt_response", [("user", "a"), ("assistant", "b")]),
              ({"instruction": "a", "input": "x", "output": "b"}, "instruction_input", [("user", "a\n\nx"), ("assistant", "b")]),
              ({"output": "b", "instruction": None}, "instruction", [("user", ""), ("assistant", "b")]),
