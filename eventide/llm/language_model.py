@@ -6,16 +6,19 @@ share and which knows every word. Gibbs sweeps seat the customers
 anew; the tables per word, averaged over sweeps, give the predictive
 probabilities.
 
-Words are dealt out by hash. A frequent word is dealt out by context as well,
-so that no task gets all of it. A task seats its own words, with the tables of
-restaurants estimated from its share; scores use the exact totals of all. Tasks
-send their sums by context to where a context's sums are added up, and get the
-totals of their own contexts back.
+The corpus is cut into chunks. What travels are a chunk's distinct pairs of a
+word and its context with their counts, never single tokens, so a pair as common
+as "of the" is one entry per chunk. Pairs are dealt out by the hash of their
+word, those of a frequent word by context as well, so that no task gets all of
+it. A task seats its own words, with the tables of restaurants estimated from
+its share; scores use the exact totals of all. Tasks send their sums by context
+to where a context's sums are added up, and get the totals of their own contexts
+back. Each pair's probability then returns to its chunk, where documents add up
+those of their tokens.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 import zlib
 from collections.abc import Iterator
@@ -35,8 +38,7 @@ from eventide.llm.shingles import mix64, words_of
 FREQUENT = 1 / 8192
 #: Words that one task counts and scores, about, and that are dealt out together.
 TASK_WORDS = 3_000_000
-CHUNK_WORDS = 2_000_000
-CHUNK_DOCS = 1 << 15  # a document's number in its chunk leaves one of 16 bits free
+CHUNK_WORDS = 4_000_000
 DISCOUNT, STRENGTH = 0.8, 2.0            # of context restaurants
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.5, 1.0
 SWEEPS, BURN_IN = 6, 2
@@ -54,12 +56,17 @@ def tokens_of(text: str | None) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compressed, as checkpoints keep rows as they are and every token is in them."""
-    return zlib.compress(values.tobytes(), 1)
+    """Compressed byte by byte: all first bytes, then all second ones, as high bytes hardly vary."""
+    return zlib.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _unpack_one(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _unpack(packed: pd.Series, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(zlib.decompress(b), kind) for b in packed]
+    return [_unpack_one(b, kind) for b in packed]
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -69,7 +76,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[np.nda
             ids.append(doc_id)
             tokens.append(tokens_of(text))
             size += len(tokens[-1])
-            if size >= CHUNK_WORDS or len(ids) == CHUNK_DOCS:
+            if size >= CHUNK_WORDS:
                 yield ids, tokens
                 ids, tokens, size = [], [], 0
     if ids:
@@ -85,41 +92,54 @@ def _common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": np.append(words[often].view(np.int64), 0), "n": np.append(counts[often], total)})
 
 
+def _tokens_row(chunk: int, ids: list, held: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> dict:
+    """A chunk's documents, with the places of their tokens' pairs in rising order, as differences."""
+    doc = np.repeat(np.arange(len(ids), dtype=np.int64), sizes)
+    places = (np.sort(doc << 32 | places) & 0xFFFFFFFF).astype(np.uint32)
+    null = np.array([pd.isna(i) for i in ids])
+    return {"task": -1, "chunk": chunk, "tokens": _pack(np.diff(places, prepend=np.uint32(0))), "sizes": _pack(sizes), "held": _pack(held),
+            "doc_ids": _pack(np.array([0 if n else int(i) for i, n in zip(ids, null, strict=True)], np.int64)), "nulls": _pack(null)}
+
+
 def _deal(frequent: np.ndarray, tasks: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each chunk's distinct pairs by task, and its documents as a row of task -1."""
         chunk = TaskContext.get().partitionId() << 32
         for ids, tokens in _chunks(batches):
             sizes = np.array([len(t) for t in tokens])
-            words = np.concatenate(tokens)
-            before = np.roll(words, 1)
-            before[np.cumsum(sizes) - sizes] = START
-            spread = np.where(np.isin(words, frequent), before, np.uint64(0))
-            task = (mix64(words + spread) % np.uint64(tasks)).astype(np.uint32)
+            held = np.array([not pd.isna(i) and zlib.crc32(str(int(i)).encode()) % 7 == 2 for i in ids])
+            known, word = np.unique(np.concatenate(tokens), return_inverse=True)
+            contexts = np.append(known, START)
+            before = np.roll(word, 1)
+            before[np.cumsum(sizes) - sizes] = len(known)
+            pairs, pair = np.unique(word * len(contexts) + before, return_inverse=True)
+            counts = np.bincount(pair, np.repeat(~held, sizes), len(pairs)).astype(np.uint32)
+            word, before = np.divmod(pairs, len(contexts))
+            spread = np.where(np.isin(known, frequent)[word], contexts[before], np.uint64(0))
+            task = (mix64(known[word] + spread) % np.uint64(tasks)).astype(np.int64)
             order = np.argsort(task, kind="stable")
-            null = np.array([pd.isna(i) for i in ids])
-            doc_ids = np.array([0 if n else int(i) for i, n in zip(ids, null, strict=True)], np.int64)
-            held = np.array([not n and zlib.crc32(str(i).encode()) % 7 == 2 for i, n in zip(doc_ids, null, strict=True)])
-            doc = np.repeat(np.arange(len(ids), dtype=np.uint16) | (held.astype(np.uint16) << 15), sizes)
-            ends = np.cumsum(np.bincount(task, minlength=tasks))
-            rows = []
-            for number, part in enumerate(np.split(order, ends[:-1])):
-                known, word = np.unique(words[part], return_inverse=True)
-                contexts, context = np.unique(before[part], return_inverse=True)
-                # One of the tasks also gets the documents' ids.
-                head = (doc_ids.tobytes(), null.tobytes()) if number == chunk % tasks else (b"", b"")
-                rows.append((number, chunk, _pack(known), _pack(word.astype(np.uint32)), _pack(contexts),
-                             _pack(context.astype(np.uint32)), _pack(doc[part]), *head))
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            rows = [_tokens_row(chunk, ids, held, sizes, place[pair])]
+            numbers, first = np.unique(task[order], return_index=True)
+            for number, part in zip(numbers, np.split(order, first[1:]), strict=True):
+                own_words, own_word = np.unique(word[part], return_inverse=True)
+                own_contexts, own_context = np.unique(before[part], return_inverse=True)
+                rows.append({"task": number, "chunk": chunk, "known": _pack(known[own_words]), "word": _pack(own_word.astype(np.uint32)),
+                             "contexts": _pack(contexts[own_contexts]), "context": _pack(own_context.astype(np.uint32)),
+                             "counts": _pack(counts[part])})
             chunk += 1
             yield pd.DataFrame(rows, columns=_DEALT_NAMES)
     return run
 
 
-_DEALT = ("task int, chunk long, known binary, word binary, contexts binary, context binary, doc binary, doc_ids binary, nulls binary")
-_DEALT_NAMES = [column.split()[0] for column in _DEALT.split(", ")]
+_PAIRS = "task int, chunk long, known binary, word binary, contexts binary, context binary, counts binary"
+_DEALT = _PAIRS + ", tokens binary, sizes binary, held binary, doc_ids binary, nulls binary"
+_PAIRS_NAMES, _DEALT_NAMES = ([column.split()[0] for column in columns.split(", ")] for columns in (_PAIRS, _DEALT))
 
 
 def _joined(known: pd.Series, places: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of several rows, and each token's place among them."""
+    """Distinct values of several rows, and each pair's place among them."""
     lists = _unpack(known, np.uint64)
     values, place = np.unique(np.concatenate(lists), return_inverse=True)
     at = np.cumsum([0] + [len(some) for some in lists])
@@ -128,12 +148,11 @@ def _joined(known: pd.Series, places: pd.Series) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class Share:
-    """One task's words: tokens, and the cells (word, context) of training tokens."""
+    """One task's words: the cells (word, context) of all chunks' pairs."""
 
-    doc: np.ndarray        # of each token: row, held out, number in its chunk
     words: np.ndarray      # distinct
     contexts: np.ndarray   # distinct
-    cell: np.ndarray       # of each token
+    cell: np.ndarray       # of each chunk's pairs
     cell_word: np.ndarray
     cell_context: np.ndarray
     counts: np.ndarray     # training tokens of each cell
@@ -141,12 +160,11 @@ class Share:
 
     @classmethod
     def of(cls, rows: pd.DataFrame, seed: int) -> Share:
-        doc = np.concatenate([d.astype(np.int64) + (i << 16) for i, d in enumerate(_unpack(rows["doc"], np.uint16))])
         words, word = _joined(rows["known"], rows["word"])
         contexts, context = _joined(rows["contexts"], rows["context"])
         cells, cell = np.unique(word * len(contexts) + context, return_inverse=True)
-        counts = np.bincount(cell[doc >> 15 & 1 == 0], minlength=len(cells))
-        return cls(doc, words, contexts, cell, cells // len(contexts), cells % len(contexts), counts, seed)
+        counts = np.bincount(cell, np.concatenate(_unpack(rows["counts"], np.uint32)), len(cells)).astype(np.int64)
+        return cls(words, contexts, cell, cells // len(contexts), cells % len(contexts), counts, seed)
 
 
 def seat(counts: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -276,36 +294,27 @@ def _score(frequent: np.ndarray, shared):
         context = share.cell_context
         chance = (share.counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * tables_of[context]) * parent[share.cell_word]
                   ) / (STRENGTH + customers[context])
-        docs, at = np.unique(share.doc, return_inverse=True)
-        of_token = share.cell_word[share.cell]
-        found = pd.DataFrame({
-            "doc": (docs & 0xFFFF).astype(np.uint16), "n": np.bincount(at).astype(np.uint32),
-            "known": np.bincount(at, count[of_token] > 0).astype(np.uint32),
-            "counts_score": np.bincount(at, np.log10(count + 1)[of_token]),
-            "score": np.bincount(at, np.log10(chance)[share.cell])})
-        ends = np.searchsorted(docs, np.arange(len(rows) + 1) << 16)
-        packed = [[found[c].to_numpy()[a:b].tobytes() for c in found] for a, b in itertools.pairwise(ends)]
-        return pd.DataFrame(packed, columns=list(found)).assign(
-            chunk=rows["chunk"].to_numpy(), doc_ids=rows["doc_ids"].to_numpy(), nulls=rows["nulls"].to_numpy())[_SCORED_NAMES]
+        chance, count = np.log10(chance).astype(np.float32), count[share.cell_word].astype(np.int64)
+        ends = np.cumsum([len(_unpack_one(packed, np.uint32)) for packed in rows["word"]])[:-1]
+        return pd.DataFrame({"chunk": rows["chunk"].to_numpy(), "task": share.seed,
+                             "chance": [_pack(chance[part]) for part in np.split(share.cell, ends)],
+                             "count": [_pack(count[part]) for part in np.split(share.cell, ends)]})
     return run
 
 
-_SCORED = ("chunk long, doc binary, n binary, known binary, counts_score binary, score binary, doc_ids binary, nulls binary")
-_SCORED_NAMES = [column.split()[0] for column in _SCORED.split(", ")]
+_SCORED = "chunk long, task int, chance binary, count binary"
 
 
-def _sum_chunk(rows: pd.DataFrame) -> pd.DataFrame:
-    """Scores of a chunk's documents from what each task has found."""
-    ids = np.frombuffer(b"".join(rows["doc_ids"]), np.int64)
-    nulls = np.frombuffer(b"".join(rows["nulls"]), bool)
-    doc = np.frombuffer(b"".join(rows["doc"]), np.uint16)
-    number, held = doc & (CHUNK_DOCS - 1), np.zeros(len(ids), bool)
-    held[number] = doc >> 15 > 0
-    add = lambda name, kind: np.bincount(number, np.frombuffer(b"".join(rows[name]), kind), len(ids))
+def _sum_chunk(pairs: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+    """Scores of a chunk's documents from the probabilities of its pairs."""
+    pairs, [docs] = pairs.sort_values("task"), docs.to_dict("records")
+    chance, count = np.concatenate(_unpack(pairs["chance"], np.float32)), np.concatenate(_unpack(pairs["count"], np.int64))
+    sizes, tokens = _unpack_one(docs["sizes"], np.int64), np.cumsum(_unpack_one(docs["tokens"], np.uint32), dtype=np.uint32)
+    add = lambda values: np.add.reduceat(values[tokens], np.cumsum(sizes) - sizes)  # no document is without tokens
     return pd.DataFrame({
-        "doc_id": pd.array(ids, "Int64"), "held_out": held, "n_tokens": add("n", np.uint32).astype(np.int64),
-        "n_known": add("known", np.uint32).astype(np.int64), "counts_score": add("counts_score", np.float64),
-        "score": add("score", np.float64)}).assign(doc_id=lambda d: d["doc_id"].mask(nulls))
+        "doc_id": pd.array(_unpack_one(docs["doc_ids"], np.int64), "Int64"), "held_out": _unpack_one(docs["held"], bool), "n_tokens": sizes,
+        "n_known": add((count > 0).astype(np.int64)), "counts_score": add(np.log10(count + 1.0)),
+        "score": add(chance.astype(np.float64))}).assign(doc_id=lambda d: d["doc_id"].mask(_unpack_one(docs["nulls"], bool)))
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -332,7 +341,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     frequent, often = frequent[order], np.array([row.n for row in rows], np.float64)[order]
 
     tasks = max(1, math.ceil(total / TASK_WORDS))
-    dealt = materialize(texts.mapInPandas(_deal(frequent, tasks), _DEALT)).repartition(tasks, "task")
+    chunks = materialize(texts.mapInPandas(_deal(frequent, tasks), _DEALT))
+    dealt = chunks.where("task >= 0").select(_PAIRS_NAMES).repartition(tasks, "task")
     add_up = lambda sums: sums.where("kind = 0").groupBy("key").applyInPandas(_add_up, _TOTALS)
     with_totals = lambda totals: dealt.groupBy("task").cogroup(totals.groupBy("task"))
     cells = add_up(dealt.mapInPandas(_count_cells(tasks), _SUMS))
@@ -348,7 +358,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     shared = spark.sparkContext.broadcast((*totals, distinct, all_tables))
     known = add_up(counted).unionByName(counted.where("kind = 3").select("task", "contexts", "customers", "seated"))
-    whole = with_totals(known).applyInPandas(_score(frequent, shared), _SCORED).groupBy("chunk").applyInPandas(
+    scored = with_totals(known).applyInPandas(_score(frequent, shared), _SCORED)
+    documents = chunks.where("task < 0").select("chunk", "tokens", "sizes", "held", "doc_ids", "nulls")
+    whole = scored.groupBy("chunk").cogroup(documents.groupBy("chunk")).applyInPandas(
         _sum_chunk, "doc_id long, held_out boolean, n_tokens long, n_known long, counts_score double, score double")
     return whole.select(
         F.col("doc_id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
