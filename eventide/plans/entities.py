@@ -9,6 +9,8 @@ topic, partition, offset, timestamp). Arrival order on a topic is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,13 +86,16 @@ def entity_json_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     return ents.select("topic", "partition", "offset", json.alias("json"), utf8(json).alias("json_bytes"))
 
 
-def publishable(messages: DataFrame, out_topic: str = OUT_TOPIC) -> DataFrame:
-    """Keyed JSON messages for each decoded sync entity, ready for a topic writer."""
+def publishable(messages: DataFrame, out_topic: str = OUT_TOPIC, extra: Sequence[str] = ()) -> DataFrame:
+    """Keyed JSON messages for each decoded sync entity, ready for a topic writer.
+
+    ``extra`` names further columns of the source message to keep.
+    """
     ents = valid_entities(messages, SYNC_TOPIC)
     return ents.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
                        F.lit(out_topic).alias("topic"),
                        utf8(F.col("id").cast("string")).alias("key"),
-                       utf8(encode_json("create_time", "id", "message", "name")).alias("value"))
+                       utf8(encode_json("create_time", "id", "message", "name")).alias("value"), *extra)
 
 
 def entity_publish(spark: SparkSession, base_dir: str) -> DataFrame:

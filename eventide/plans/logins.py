@@ -219,3 +219,24 @@ def run_login_monitor_job(spark: SparkSession, base_dir: str, outbox: str, quara
     history = read_table(spark, base_dir, "login_history")
     new_location_alerts(logins(msgs), history).write.parquet(outbox)
     quarantined_bodies(drop_redeliveries(msgs)).write.parquet(quarantine)
+
+
+def placed_logins(messages: DataFrame) -> DataFrame:
+    """Decoded logins that have a user, a place and a time."""
+    return decoded_logins(messages).filter(F.col("is_valid")).select(
+        "delivery_seq", F.col("id").alias("login_id"), "user_id", "address", "login_time").dropna(subset=["user_id", "address", "login_time"])
+
+
+def place_changes(logins_df: DataFrame, within_sec: int = 60 * 60) -> DataFrame:
+    """Logins from another place than the same user's previous one, at most ``within_sec`` before or after it."""
+    followed = running_aggregates(logins_df, ["user_id"], ["delivery_seq"], {"previous_seq": ("max", "delivery_seq")}, inclusive=False)
+    previous = logins_df.select(F.col("delivery_seq").alias("previous_seq"), F.col("address").alias("previous_address"),
+                                F.col("login_time").alias("previous_time"))
+    apart = F.abs(F.unix_micros("login_time") - F.unix_micros("previous_time"))
+    return (followed.join(previous, "previous_seq").where((F.col("address") != F.col("previous_address")) & (apart <= within_sec * 1_000_000))
+            .select(*logins_df.columns, "previous_seq", "previous_address", "previous_time"))
+
+
+def account_takeover_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logins that may come from a stolen account; `streaming.takeover` is the live form."""
+    return place_changes(placed_logins(drop_redeliveries(read_table(spark, base_dir, "login_messages"))))

@@ -86,3 +86,38 @@ def abandoned_carts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def next_item_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     return suggest_next_items(read_table(spark, base_dir, "user_behavior"))
+
+
+def count_funnel(behavior: DataFrame) -> DataFrame:
+    """Per item: shoppers who viewed it, then put it in the cart, then bought it.
+
+    A step counts from the earliest time at which the one before it was done;
+    equal times count as after.
+    """
+    pair = ["user_id", "item_id"]
+    reached = behavior.where("behavior = 'pv'").groupBy(*pair).agg(F.min("ts_sec").alias("since"))
+    steps = [reached]
+    for step in ("cart", "buy"):
+        done = behavior.where(F.col("behavior") == step).select(*pair, "ts_sec").distinct()
+        reached = done.join(reached, pair).where("ts_sec >= since").groupBy(*pair).agg(F.min("ts_sec").alias("since"))
+        steps.append(reached)
+    names = ["viewers", "carters", "buyers"]
+    flags = [step.select("item_id", *[F.lit(int(name == own)).alias(name) for name in names]) for own, step in zip(names, steps, strict=True)]
+    return flags[0].unionByName(flags[1]).unionByName(flags[2]).groupBy("item_id").agg(*[F.sum(name).alias(name) for name in names])
+
+
+def count_returns(behavior: DataFrame) -> DataFrame:
+    """Shoppers of each first day who were active again a number of days later."""
+    day = F.date_from_unix_date(floor_div(F.col("ts_sec"), 86_400).cast("int"))
+    active = behavior.select("user_id", day.alias("day")).distinct()
+    # A shopper has one row per active day here, however many lines they left.
+    first = active.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    return first.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count("*").alias("shoppers"))
+
+
+def purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return count_funnel(read_table(spark, base_dir, "user_behavior"))
+
+
+def shopper_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return count_returns(read_table(spark, base_dir, "user_behavior"))

@@ -49,6 +49,10 @@ TOPIC_MESSAGES = T.StructType([
     T.StructField("timestamp_type", T.IntegerType(), False),
 ])
 
+# Named values beside a message, as a broker keeps them.
+MESSAGE_HEADERS = T.StructField("headers", T.ArrayType(T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))
+
 AGENTS = T.StructType([
     T.StructField("id", T.StringType(), False),
     T.StructField("parent_id", T.StringType(), True),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,17 @@ class KeyedTable:
         """The table as the last finished batch left it."""
         return self._read([r.folder for r in self.index.latest().collect()])
 
+    def _touched(self, rows: DataFrame) -> list[int]:
+        return [r[0] for r in rows.select(self._bucket()).distinct().collect()]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What the buckets of the keys in ``rows`` held before a batch."""
+        folders = {r.bucket: r.folder for r in self.index.latest_before(batch_id).collect()}
+        return self._read([folders[b] for b in self._touched(rows) if b in folders])
+
     def merge(self, rows: DataFrame, batch_id: int, reduce_: Callable[[DataFrame], DataFrame]) -> int:
         """Bring in ``rows`` and return how many buckets they touched.
 
@@ -45,14 +56,13 @@ class KeyedTable:
         """
         before = {r.bucket: r.folder for r in self.index.latest_before(batch_id).collect()}
         after = dict(before)
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+        touched = self._touched(rows)
         if touched:
             stored = self._read([before[b] for b in touched if b in before])
             merged = reduce_(stored.unionByName(rows.select(self.schema.names))).select(self.schema.names)
             folder = new_attempt(f"{self.root}/rows/batch={batch_id}")
             # Large buckets are spread over several tasks, small ones share one.
-            merged.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder)
+            merged.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder)
             after |= {b: f"{folder}/{_BUCKET}={b}" for b in touched}
         self.index.save(self.spark.createDataFrame(list(after.items()), INDEX_SCHEMA), batch_id)
         self._forget(set(before.values()) - set(after.values()), {after[b] for b in touched})

@@ -63,6 +63,19 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder that the caller wrote itself to ``target``, which must not exist."""
+    fs, p = _fs(spark, target)
+    fs.mkdirs(p.getParent())
+    if fs.exists(p) or not fs.rename(_fs(spark, source)[1], p):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_attempt(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     """Write ``df`` to a new attempt folder under ``folder``; nothing is overwritten."""
     path = new_attempt(folder)

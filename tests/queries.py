@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-PLAN_MODULES = ["behavior", "logins", "entities", "text", "edits", "counters", "agents", "shopping"]
+PLAN_MODULES = ["behavior", "logins", "entities", "text", "edits", "counters", "agents", "shopping", "feeds"]
 
 
 def query_function(name: str):
