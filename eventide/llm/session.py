@@ -38,7 +38,8 @@ def materialize(df: DataFrame) -> DataFrame:
     before = conf.get(cleanup)
     conf.set(cleanup, "true")
     try:
-        return df.checkpoint(eager=True)
+        # Spark reads the setting when a DataFrame is made, so this takes a new one.
+        return df.select("*").checkpoint(eager=True)
     finally:
         conf.set(cleanup, before)
 
