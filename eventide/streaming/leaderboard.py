@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.ordering import running_aggregates
-from eventide.operators.ranking import top_n
-from eventide.operators.windows import counted_windows, with_window_bounds
+from eventide.operators.ordering import ARRIVAL_BUCKET, running_aggregates
+from eventide.operators.windows import count_slots, expand_windows, floor_div, merge_slots, top_n_per_window
 from eventide.plans.behavior import SLIDE_MS, TOP_N, WINDOW_MS
 from eventide.schemas import USER_BEHAVIOR
 from eventide.session import configure_session
@@ -48,11 +47,15 @@ class HotItemsStream:
         self.clock = VersionedTable(spark, f"{state_dir}/clock", CLOCK_SCHEMA)
         self.n, self.size_ms, self.slide_ms = n, size_ms, slide_ms
 
-    def _rank(self, counts: DataFrame) -> DataFrame:
-        ranked = top_n(with_window_bounds(counts), ["window_end"],
-                       [F.col("view_count").desc(), F.col("item_id").asc()], self.n)
+    def _rank(self, spans: DataFrame) -> DataFrame:
+        ranked = top_n_per_window(spans, [], [F.col("view_count").desc(), F.col("item_id").asc()], self.n,
+                                  self.size_ms, self.slide_ms)
         return ranked.select("window_start", "window_end", "rank", "item_id", "view_count")
 
+    def _as_slots(self, counts: DataFrame) -> DataFrame:
+        number = floor_div(F.col("window_start_ms"), self.slide_ms)
+        return counts.select(number.alias("first_window"), number.alias("last_window"), "item_id", "view_count")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -70,25 +73,26 @@ class HotItemsStream:
             return
         initial = None if carried is None else {"prev_max_ms": carried}
         arrivals = running_aggregates(lines, [], ["seq"], {"prev_max_ms": ("max", "event_ms")},
-                                      inclusive=False, initial=initial)
-        views = arrivals.filter(F.col("behavior") == "pv")
-        fresh = (counted_windows(views, "event_ms", self.size_ms, self.slide_ms, "prev_max_ms")
-                 .groupBy("window_start_ms", "window_end_ms", "item_id")
-                 .agg(F.count(F.lit(1)).alias("view_count")))
-        merged = (self.open.latest_before(batch_id).unionByName(fresh)
-                  .groupBy("window_start_ms", "window_end_ms", "item_id")
-                  .agg(F.sum("view_count").cast("long").alias("view_count"))).persist()
+                                      inclusive=False, initial=initial, keep_bucket=True)
+        fresh = count_slots(arrivals.filter(F.col("behavior") == "pv"), ["item_id"], {"view_count": F.count("*")},
+                            "event_ms", self.size_ms, self.slide_ms, "prev_max_ms", within=ARRIVAL_BUCKET)
+        held = self._as_slots(self.open.latest_before(batch_id))
+        merged = merge_slots(held.unionByName(fresh.drop(ARRIVAL_BUCKET)), ["item_id"], ["view_count"]).persist()
         now = stats["m"] if carried is None else max(carried, stats["m"])
         # A window closes once the largest event time reaches its end.
-        closed = merged.filter(F.col("window_end_ms") <= F.lit(now))
+        last_closed = (now - self.size_ms) // self.slide_ms
+        closed = merged.filter(F.col("first_window") <= last_closed).withColumn(
+            "last_window", F.least("last_window", F.lit(last_closed)))
         write_batch(self._rank(closed), self.output, batch_id)
-        self.open.save(merged.filter(F.col("window_end_ms") > F.lit(now)), batch_id)
+        still_open = merged.filter(F.col("last_window") > last_closed).withColumn(
+            "first_window", F.greatest("first_window", F.lit(last_closed + 1)))
+        self.open.save(expand_windows(still_open, self.size_ms, self.slide_ms), batch_id)
         self.clock.save(self.spark.createDataFrame([(now,)], CLOCK_SCHEMA), batch_id)
         merged.unpersist()
 
     def close_all(self) -> None:
         """End of input: every open window counts as closed and is emitted."""
-        write_batch(self._rank(self.open.latest()), self.output, END_PARTITION)
+        write_batch(self._rank(self._as_slots(self.open.latest())), self.output, END_PARTITION)
 
     def result(self) -> DataFrame:
         return read_output(self.spark, self.output, OUTPUT_SCHEMA)
