@@ -9,8 +9,9 @@ time at or after its end. That rule is computed exactly from arrival order
 the windows still open for it.
 
 Plan shape for the leaderboard: scan -> arrival-order prefix max (one shuffle
-by arrival bucket) -> count per item and range of open windows -> expand into
-windows -> shuffle by (window, item) -> final count -> partial top-N -> shuffle by window -> top-N.
+by arrival bucket) -> count per item and range of open windows -> shuffle by
+item -> running sums over the ranges' ends -> top-N per span of windows ->
+expand into windows -> shuffle by window -> top-N.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import format_millis
-from eventide.operators.ordering import running_aggregates
+from eventide.operators.ordering import ARRIVAL_BUCKET, running_aggregates
 from eventide.operators.ranking import top_n
 from eventide.operators.sketches import heavy_hitters
-from eventide.operators.windows import count_per_window, counted_windows, floor_div, ms_to_ts, with_window_bounds
+from eventide.operators.windows import (
+    count_per_window, count_slots, counted_windows, expand_windows, floor_div, merge_slots, ms_to_ts,
+    with_window_bounds)
 from eventide.sources.tables import read_table
 
 # Leaderboard defaults: 60-minute windows sliding by 5 minutes, top 3.
@@ -33,15 +36,17 @@ TOP_N = 3
 BEHAVIORS = ("pv", "cart", "fav", "buy")
 
 
-def with_arrival_watermark(behavior: DataFrame, order=("seq",)) -> DataFrame:
+def with_arrival_watermark(behavior: DataFrame, order=("seq",), keep_bucket: bool = False) -> DataFrame:
     """Add ``event_ms`` and ``prev_max_ms``, the largest event time of earlier lines.
 
     Every line counts towards ``prev_max_ms`` whatever its behaviour, as the
     watermark in the source job advances on every record. ``order`` names
-    the columns giving arrival order.
+    the columns giving arrival order. ``keep_bucket`` leaves in the column by
+    which the result is partitioned.
     """
     df = behavior.withColumn("event_ms", F.col("ts_sec") * F.lit(1000))
-    return running_aggregates(df, [], list(order), {"prev_max_ms": ("max", "event_ms")}, inclusive=False)
+    return running_aggregates(df, [], list(order), {"prev_max_ms": ("max", "event_ms")}, inclusive=False,
+                              keep_bucket=keep_bucket)
 
 
 def open_windows(arrivals: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
@@ -55,13 +60,27 @@ def count_open_windows(arrivals: DataFrame, keys: list[str], counts: dict, size_
     return count_per_window(arrivals, keys, counts, "event_ms", size_ms, slide_ms, closed_before_ms="prev_max_ms")
 
 
+def count_open_spans(behavior: DataFrame, behaviors, keys: list[str], counts: dict, size_ms: int = WINDOW_MS,
+                     slide_ms: int = SLIDE_MS, order=("seq",)) -> DataFrame:
+    """Counts per ``keys`` and span of windows that share them, each line in the windows still open when it arrived.
+
+    Lines whose behaviour is one of ``behaviors`` count; lines without a category do not if it is one of the keys.
+    """
+    fields = dict.fromkeys([*order, "ts_sec", "behavior", *keys])
+    lines = with_arrival_watermark(behavior.select(*fields), order, keep_bucket=True)
+    lines = lines.filter(F.col("behavior").isin(list(behaviors)))
+    if "category_id" in keys:
+        lines = lines.filter(F.col("category_id").isNotNull())
+    slots = count_slots(lines, keys, counts, "event_ms", size_ms, slide_ms, "prev_max_ms", within=ARRIVAL_BUCKET)
+    return merge_slots(slots, keys, list(counts))
+
+
 def count_item_windows(behavior: DataFrame, behaviors=("pv",), size_ms: int = WINDOW_MS,
                        slide_ms: int = SLIDE_MS, order=("seq",)) -> DataFrame:
     """Counted rows per (window, item) for lines whose behaviour is one of ``behaviors``."""
-    lines = with_arrival_watermark(behavior.select(*order, "ts_sec", "item_id", "behavior"), order)
-    lines = lines.filter(F.col("behavior").isin(list(behaviors)))
-    counts = count_open_windows(lines, ["item_id"], {"view_count": F.count("*")}, size_ms, slide_ms)
-    return with_window_bounds(counts).select("window_start", "window_end", "item_id", "view_count")
+    spans = count_open_spans(behavior, behaviors, ["item_id"], {"view_count": F.count("*")}, size_ms, slide_ms, order)
+    counts = with_window_bounds(expand_windows(spans, size_ms, slide_ms))
+    return counts.select("window_start", "window_end", "item_id", "view_count")
 
 
 def rank_hot_items(behavior: DataFrame, n: int = TOP_N, order=("seq",)) -> DataFrame:
