@@ -132,10 +132,9 @@ def rank_items_by_behavior(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def count_item_behaviors(behavior: DataFrame) -> DataFrame:
-    lines = with_arrival_watermark(behavior.select("seq", "ts_sec", "item_id", "behavior"))
-    kept = lines.filter(F.col("behavior").isin(list(BEHAVIORS)))
-    counts = count_open_windows(kept, ["item_id"], {b: F.count_if(F.col("behavior") == b) for b in BEHAVIORS})
-    return with_window_bounds(counts).select("window_start", "window_end", "item_id", *BEHAVIORS)
+    spans = count_open_spans(behavior, BEHAVIORS, ["item_id"], {b: F.count_if(F.col("behavior") == b) for b in BEHAVIORS})
+    return (with_window_bounds(expand_windows(spans, WINDOW_MS, SLIDE_MS))
+            .select("window_start", "window_end", "item_id", *BEHAVIORS))
 
 
 def find_order_violations(behavior: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
