@@ -24,7 +24,7 @@ from eventide.operators.ordering import ARRIVAL_BUCKET, running_aggregates
 from eventide.operators.ranking import top_n
 from eventide.operators.sketches import heavy_hitters
 from eventide.operators.windows import (
-    count_per_window, count_slots, counted_windows, expand_windows, floor_div, merge_slots, ms_to_ts,
+    count_per_window, count_slots, counted_windows, expand_windows, floor_div, merge_slots, ms_to_ts, top_n_per_window,
     with_window_bounds)
 from eventide.sources.tables import read_table
 
@@ -85,8 +85,8 @@ def count_item_windows(behavior: DataFrame, behaviors=("pv",), size_ms: int = WI
 
 def rank_hot_items(behavior: DataFrame, n: int = TOP_N, order=("seq",)) -> DataFrame:
     """Top ``n`` items by counted views per window, ties by item id."""
-    counts = count_item_windows(behavior, order=order)
-    ranked = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
+    spans = count_open_spans(behavior, ["pv"], ["item_id"], {"view_count": F.count("*")}, order=order)
+    ranked = top_n_per_window(spans, [], [F.col("view_count").desc(), F.col("item_id").asc()], n, WINDOW_MS, SLIDE_MS)
     return ranked.select("window_start", "window_end", "rank", "item_id", "view_count")
 
 
