@@ -105,11 +105,9 @@ def render_report(top: DataFrame) -> DataFrame:
 
 
 def rank_categories(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
-    lines = with_arrival_watermark(behavior.select("seq", "ts_sec", "category_id", "behavior"))
-    views = lines.filter((F.col("behavior") == "pv") & F.col("category_id").isNotNull())
-    counts = count_open_windows(views, ["category_id"], {"view_count": F.count("*")})
-    ranked = top_n(with_window_bounds(counts), ["window_end"],
-                   [F.col("view_count").desc(), F.col("category_id").asc()], n)
+    spans = count_open_spans(behavior, ["pv"], ["category_id"], {"view_count": F.count("*")})
+    ranked = top_n_per_window(spans, [], [F.col("view_count").desc(), F.col("category_id").asc()], n,
+                              WINDOW_MS, SLIDE_MS)
     return ranked.select("window_start", "window_end", "rank", "category_id", "view_count")
 
 
@@ -123,11 +121,9 @@ def rank_items_per_category(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def rank_items_by_behavior(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
-    lines = with_arrival_watermark(behavior.select("seq", "ts_sec", "item_id", "behavior"))
-    kept = lines.filter(F.col("behavior").isin(list(BEHAVIORS)))
-    counts = count_open_windows(kept, ["behavior", "item_id"], {"event_count": F.count("*")})
-    ranked = top_n(with_window_bounds(counts), ["behavior", "window_end"],
-                   [F.col("event_count").desc(), F.col("item_id").asc()], n)
+    spans = count_open_spans(behavior, BEHAVIORS, ["behavior", "item_id"], {"event_count": F.count("*")})
+    ranked = top_n_per_window(spans, ["behavior"], [F.col("event_count").desc(), F.col("item_id").asc()], n,
+                              WINDOW_MS, SLIDE_MS)
     return ranked.select("behavior", "window_start", "window_end", "rank", "item_id", "event_count")
 
 
