@@ -24,7 +24,7 @@ from eventide.operators.ordering import ARRIVAL_BUCKET, running_aggregates
 from eventide.operators.ranking import top_n
 from eventide.operators.sketches import heavy_hitters
 from eventide.operators.windows import (
-    count_per_window, count_slots, counted_windows, expand_windows, floor_div, merge_slots, ms_to_ts, top_n_per_window,
+    count_slots, counted_windows, cut_spans, expand_windows, floor_div, merge_slots, ms_to_ts, top_n_per_window,
     with_window_bounds)
 from eventide.sources.tables import read_table
 
@@ -54,12 +54,6 @@ def open_windows(arrivals: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int =
     return counted_windows(arrivals, "event_ms", size_ms, slide_ms, closed_before_ms="prev_max_ms")
 
 
-def count_open_windows(arrivals: DataFrame, keys: list[str], counts: dict, size_ms: int = WINDOW_MS,
-                       slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Counts per ``keys`` in the sliding windows that were still open when each line arrived."""
-    return count_per_window(arrivals, keys, counts, "event_ms", size_ms, slide_ms, closed_before_ms="prev_max_ms")
-
-
 def count_open_spans(behavior: DataFrame, behaviors, keys: list[str], counts: dict, size_ms: int = WINDOW_MS,
                      slide_ms: int = SLIDE_MS, order=("seq",)) -> DataFrame:
     """Counts per ``keys`` and span of windows that share them, each line in the windows still open when it arrived.
@@ -112,11 +106,10 @@ def rank_categories(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def rank_items_per_category(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
-    lines = with_arrival_watermark(behavior.select("seq", "ts_sec", "category_id", "item_id", "behavior"))
-    views = lines.filter((F.col("behavior") == "pv") & F.col("category_id").isNotNull())
-    counts = count_open_windows(views, ["category_id", "item_id"], {"view_count": F.count("*")})
-    ranked = top_n(with_window_bounds(counts), ["window_end", "category_id"],
-                   [F.col("view_count").desc(), F.col("item_id").asc()], n)
+    spans = count_open_spans(behavior, ["pv"], ["category_id", "item_id"], {"view_count": F.count("*")})
+    # Few items of a category share a whole span; many share a piece of one.
+    ranked = top_n_per_window(cut_spans(spans, 4), ["category_id"],
+                              [F.col("view_count").desc(), F.col("item_id").asc()], n, WINDOW_MS, SLIDE_MS)
     return ranked.select("window_start", "window_end", "category_id", "rank", "item_id", "view_count")
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import count_slots, expand_windows, merge_slots, top_n_per_window
+from eventide.operators.windows import count_slots, cut_spans, expand_windows, merge_slots, top_n_per_window
 
 
 def _spans(spark, rows):
@@ -33,6 +33,6 @@ def test_counts_and_leaders_equal_a_count_in_every_window(spark):
         leaders.setdefault(start, []).append((-n, item))
     wanted = {(start, rank, item, -n) for start, all_items in leaders.items()
               for rank, (n, item) in enumerate(sorted(all_items)[:3], start=1)}
-    for form in (spans,):
+    for form in (spans, cut_spans(spans, 4)):
         top = top_n_per_window(form, [], [F.col("n").desc(), F.col("item").asc()], 3, 12, 1)
         assert {(r.window_start_ms, r.rank, r.item, r.n) for r in top.collect()} == wanted
