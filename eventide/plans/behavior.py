@@ -4,14 +4,15 @@ The log arrives out of order. The leaderboard job stamps event time with an
 *ascending* watermark (1 ms behind the largest event time seen over every
 behaviour), so a record is dropped from any window that had already closed
 when it arrived: a window closes once some earlier-arriving line has an event
-time at or after its end. That rule is computed exactly from arrival order
-(``seq``) with `running_aggregates`, and each record is expanded only into
-the windows still open for it.
-
-Plan shape for the leaderboard: scan -> arrival-order prefix max (one shuffle
-by arrival bucket) -> count per item and range of open windows -> shuffle by
-item -> running sums over the ranges' ends -> top-N per span of windows ->
-expand into windows -> shuffle by window -> top-N.
+time at or after its end. The leaderboards and window counts compare each
+line's place in the log with the first arrivals per 5 minutes of event time,
+so lines are neither moved nor sorted for it.
+
+Plan shape for the leaderboard: scan -> first arrivals per slide (a small
+broadcast) -> count per item and range of open windows, common items first
+and the others only where they could still rank -> shuffle by item -> running
+sums over the ranges' ends -> top-N per span of windows -> expand into windows
+-> shuffle by window -> top-N.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timefmt import format_millis
-from eventide.operators.ordering import ARRIVAL_BUCKET, running_aggregates
+from eventide.operators.ordering import running_aggregates
 from eventide.operators.ranking import top_n
 from eventide.operators.sketches import heavy_hitters
 from eventide.operators.windows import (
-    count_slots, counted_windows, cut_spans, expand_windows, floor_div, merge_slots, ms_to_ts, top_n_per_window,
-    with_window_bounds)
+    counted_windows, cut_spans, expand_windows, floor_div, merge_slots, ms_to_ts, top_n_of_frequent_first,
+    top_n_per_window, with_open_range, with_window_bounds)
 from eventide.sources.tables import read_table
 
 # Leaderboard defaults: 60-minute windows sliding by 5 minutes, top 3.
@@ -36,17 +37,15 @@ TOP_N = 3
 BEHAVIORS = ("pv", "cart", "fav", "buy")
 
 
-def with_arrival_watermark(behavior: DataFrame, order=("seq",), keep_bucket: bool = False) -> DataFrame:
+def with_arrival_watermark(behavior: DataFrame, order=("seq",)) -> DataFrame:
     """Add ``event_ms`` and ``prev_max_ms``, the largest event time of earlier lines.
 
     Every line counts towards ``prev_max_ms`` whatever its behaviour, as the
     watermark in the source job advances on every record. ``order`` names
-    the columns giving arrival order. ``keep_bucket`` leaves in the column by
-    which the result is partitioned.
+    the columns giving arrival order.
     """
     df = behavior.withColumn("event_ms", F.col("ts_sec") * F.lit(1000))
-    return running_aggregates(df, [], list(order), {"prev_max_ms": ("max", "event_ms")}, inclusive=False,
-                              keep_bucket=keep_bucket)
+    return running_aggregates(df, [], list(order), {"prev_max_ms": ("max", "event_ms")}, inclusive=False)
 
 
 def open_windows(arrivals: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
@@ -54,18 +53,26 @@ def open_windows(arrivals: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int =
     return counted_windows(arrivals, "event_ms", size_ms, slide_ms, closed_before_ms="prev_max_ms")
 
 
-def count_open_spans(behavior: DataFrame, behaviors, keys: list[str], counts: dict, size_ms: int = WINDOW_MS,
-                     slide_ms: int = SLIDE_MS, order=("seq",)) -> DataFrame:
-    """Counts per ``keys`` and span of windows that share them, each line in the windows still open when it arrived.
+def counted_lines(behavior: DataFrame, behaviors, keys: list[str], size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
+                  order=("seq",)) -> DataFrame:
+    """Lines that count, with the range of windows still open when each one arrived.
 
     Lines whose behaviour is one of ``behaviors`` count; lines without a category do not if it is one of the keys.
+    Every line closes windows whatever its behaviour.
     """
-    fields = dict.fromkeys([*order, "ts_sec", "behavior", *keys])
-    lines = with_arrival_watermark(behavior.select(*fields), order, keep_bucket=True)
-    lines = lines.filter(F.col("behavior").isin(list(behaviors)))
+    arrivals = behavior.withColumn("event_ms", F.col("ts_sec") * F.lit(1000))
+    lines = arrivals.filter(F.col("behavior").isin(list(behaviors)))
     if "category_id" in keys:
         lines = lines.filter(F.col("category_id").isNotNull())
-    slots = count_slots(lines, keys, counts, "event_ms", size_ms, slide_ms, "prev_max_ms", within=ARRIVAL_BUCKET)
+    fields = dict.fromkeys([*order, "event_ms", "behavior", *keys])
+    return with_open_range(lines.select(*fields), arrivals, order, "event_ms", size_ms, slide_ms)
+
+
+def count_open_spans(behavior: DataFrame, behaviors, keys: list[str], counts: dict, size_ms: int = WINDOW_MS,
+                     slide_ms: int = SLIDE_MS, order=("seq",)) -> DataFrame:
+    """Counts per ``keys`` and span of windows that share them, each line in the windows still open when it arrived."""
+    lines = counted_lines(behavior, behaviors, keys, size_ms, slide_ms, order)
+    slots = lines.groupBy("first_window", "last_window", *keys).agg(*[c.alias(name) for name, c in counts.items()])
     return merge_slots(slots, keys, list(counts))
 
 
@@ -79,8 +86,8 @@ def count_item_windows(behavior: DataFrame, behaviors=("pv",), size_ms: int = WI
 
 def rank_hot_items(behavior: DataFrame, n: int = TOP_N, order=("seq",)) -> DataFrame:
     """Top ``n`` items by counted views per window, ties by item id."""
-    spans = count_open_spans(behavior, ["pv"], ["item_id"], {"view_count": F.count("*")}, order=order)
-    ranked = top_n_per_window(spans, [], [F.col("view_count").desc(), F.col("item_id").asc()], n, WINDOW_MS, SLIDE_MS)
+    views = counted_lines(behavior, ["pv"], ["item_id"], order=order)
+    ranked = top_n_of_frequent_first(views, [], "item_id", "view_count", n, WINDOW_MS, SLIDE_MS)
     return ranked.select("window_start", "window_end", "rank", "item_id", "view_count")
 
 
@@ -114,9 +121,8 @@ def rank_items_per_category(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def rank_items_by_behavior(behavior: DataFrame, n: int = TOP_N) -> DataFrame:
-    spans = count_open_spans(behavior, BEHAVIORS, ["behavior", "item_id"], {"event_count": F.count("*")})
-    ranked = top_n_per_window(spans, ["behavior"], [F.col("event_count").desc(), F.col("item_id").asc()], n,
-                              WINDOW_MS, SLIDE_MS)
+    lines = counted_lines(behavior, BEHAVIORS, ["behavior", "item_id"])
+    ranked = top_n_of_frequent_first(lines, ["behavior"], "item_id", "event_count", n, WINDOW_MS, SLIDE_MS)
     return ranked.select("behavior", "window_start", "window_end", "rank", "item_id", "event_count")
 
 

@@ -7,7 +7,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import count_slots, cut_spans, expand_windows, merge_slots, top_n_per_window
+from eventide.operators.windows import (
+    count_slots, cut_spans, expand_windows, merge_slots, top_n_of_frequent_first, top_n_per_window, with_open_range)
 
 
 def _spans(spark, rows):
@@ -36,3 +37,38 @@ def test_counts_and_leaders_equal_a_count_in_every_window(spark):
     for form in (spans, cut_spans(spans, 4)):
         top = top_n_per_window(form, [], [F.col("n").desc(), F.col("item").asc()], 3, 12, 1)
         assert {(r.window_start_ms, r.rank, r.item, r.n) for r in top.collect()} == wanted
+
+
+def test_open_windows_follow_from_first_arrivals_without_sorting_records(spark):
+    rng = random.Random(8)
+    rows = [(n // 50, n % 50, 3 * (n // 10) + rng.randrange(-30, 30)) for n in range(400)]
+    expected, latest = set(), -1000
+    for file, row, at in rows:
+        first = max((at - 12) // 5, (latest - 12) // 5) + 1
+        if first <= at // 5:
+            expected.add((file, row, first, at // 5))
+        latest = max(latest, at)
+    df = spark.createDataFrame(rows, "file long, row long, at long")
+    got = with_open_range(df, df, ["file", "row"], "at", 12, 5)
+    assert {(r.file, r.row, r.first_window, r.last_window) for r in got.collect()} == expected
+    numbered = df.selectExpr("file * 50 + row AS seq", "at")
+    got = with_open_range(numbered, numbered, ["seq"], "at", 12, 5)
+    assert {(r.seq // 50, r.seq % 50, r.first_window, r.last_window) for r in got.collect()} == expected
+
+
+def test_leaders_are_right_whether_or_not_they_are_common(spark):
+    rng = random.Random(3)
+    # Items 0 and 1 are common, but not at all times; a null item counts like any other.
+    rows = [(g, rng.choice([0, 0, 0, 1, 1, *range(2, 9), None]) if at < 60 else rng.randrange(2, 9), at)
+            for g in "ab" for at in range(100) for _ in range(5)]
+    ranged = spark.createDataFrame(rows, "kind string, item long, at long").selectExpr(
+        "kind", "item", "at - 3 AS first_window", "at AS last_window")
+    counts = Counter((g, at - back, item) for g, item, at in rows for back in range(4))
+    by_window = {}
+    for (g, start, item), n in counts.items():
+        by_window.setdefault((g, start), []).append((-n, item is not None, item or 0))
+    wanted = {(g, start, rank, item if known else None, -n) for (g, start), found in by_window.items()
+              for rank, (n, known, item) in enumerate(sorted(found)[:2], start=1)}
+    for frequent in (1, 4, 100):
+        top = top_n_of_frequent_first(ranged, ["kind"], "item", "n", 2, 4, 1, frequent=frequent)
+        assert {(r.kind, r.window_start_ms, r.rank, r.item, r.n) for r in top.collect()} == wanted
