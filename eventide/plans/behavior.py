@@ -17,6 +17,7 @@ sums over the ranges' ends -> top-N per span of windows -> expand into windows
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,8 +201,10 @@ def run_hot_items_job(spark: SparkSession, csv_path: str, output: str, quarantin
 
     rows, bad = read_behavior_csv(spark, csv_path, with_arrival=True)
     bad.write.parquet(quarantine)
+    rows = rows.persist(StorageLevel.DISK_ONLY)  # ranking reads the lines several times
     top = rank_hot_items(rows, order=("arrival_byte", "arrival_row"))
     top.write.parquet(output)
+    rows.unpersist()
     return spark.read.parquet(output)
 
 
