@@ -14,7 +14,8 @@ it. A task seats its own words, with the tables of restaurants estimated from
 its share; scores use the exact totals of all. Tasks send their sums by context
 to where a context's sums are added up, and get the totals of their own contexts
 back. Each pair's probability then returns to its chunk, where documents add up
-those of their tokens.
+those of their tokens. Pairs and documents are stored once, each where its own
+step needs it, so later steps move only sums and probabilities.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.session import materialize, prepare
+from eventide.llm.session import materialize, prepare, release_memory, store_by
 from eventide.llm.shingles import mix64, words_of
 
 #: A word is frequent from this share of all words on, so there are at most as many as its inverse.
@@ -90,6 +91,9 @@ def _common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = counts.sum()
         often = counts >= FREQUENT * total
         yield pd.DataFrame({"word": np.append(words[often].view(np.int64), 0), "n": np.append(counts[often], total)})
+        tokens.clear()
+        del words, counts, often
+        release_memory()
 
 
 def _tokens_row(chunk: int, ids: list, held: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> dict:
@@ -97,43 +101,64 @@ def _tokens_row(chunk: int, ids: list, held: np.ndarray, sizes: np.ndarray, plac
     doc = np.repeat(np.arange(len(ids), dtype=np.int64), sizes)
     places = (np.sort(doc << 32 | places) & 0xFFFFFFFF).astype(np.uint32)
     null = np.array([pd.isna(i) for i in ids])
-    return {"task": -1, "chunk": chunk, "tokens": _pack(np.diff(places, prepend=np.uint32(0))), "sizes": _pack(sizes), "held": _pack(held),
+    return {"task": -1 - chunk, "chunk": chunk, "tokens": _pack(np.diff(places, prepend=np.uint32(0))), "sizes": _pack(sizes), "held": _pack(held),
             "doc_ids": _pack(np.array([0 if n else int(i) for i, n in zip(ids, null, strict=True)], np.int64)), "nulls": _pack(null)}
 
 
+def _dealt(chunk: int, ids: list, tokens: list[np.ndarray], frequent: np.ndarray, tasks: int) -> pd.DataFrame:
+    """A chunk's distinct pairs by task, and its documents as a row of task -1 - chunk. Empties ``tokens``."""
+    sizes = np.array([len(t) for t in tokens])
+    held = np.array([not pd.isna(i) and zlib.crc32(str(int(i)).encode()) % 7 == 2 for i in ids])
+    flat = np.concatenate(tokens)
+    tokens.clear()
+    known, word = np.unique(flat, return_inverse=True)
+    del flat
+    contexts = np.append(known, START)
+    before = np.roll(word, 1)
+    before[np.cumsum(sizes) - sizes] = len(known)
+    before += word * len(contexts)
+    del word
+    pairs, pair = np.unique(before, return_inverse=True)
+    del before
+    counts = np.bincount(pair, np.repeat(~held, sizes), len(pairs)).astype(np.uint32)
+    word, before = np.divmod(pairs, len(contexts))
+    spread = np.where(np.isin(known, frequent)[word], contexts[before], np.uint64(0))
+    task = (mix64(known[word] + spread) % np.uint64(tasks)).astype(np.int64)
+    order = np.argsort(task, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    rows = [_tokens_row(chunk, ids, held, sizes, place[pair])]
+    numbers, first = np.unique(task[order], return_index=True)
+    for number, part in zip(numbers, np.split(order, first[1:]), strict=True):
+        own_words, own_word = np.unique(word[part], return_inverse=True)
+        own_contexts, own_context = np.unique(before[part], return_inverse=True)
+        rows.append({"task": number, "chunk": chunk, "known": _pack(known[own_words]), "word": _pack(own_word.astype(np.uint32)),
+                     "contexts": _pack(contexts[own_contexts]), "context": _pack(own_context.astype(np.uint32)),
+                     "counts": _pack(counts[part])})
+    return pd.DataFrame(rows, columns=_DEALT_NAMES)
+
+
 def _deal(frequent: np.ndarray, tasks: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each chunk's distinct pairs by task, and its documents as a row of task -1."""
         chunk = TaskContext.get().partitionId() << 32
         for ids, tokens in _chunks(batches):
-            sizes = np.array([len(t) for t in tokens])
-            held = np.array([not pd.isna(i) and zlib.crc32(str(int(i)).encode()) % 7 == 2 for i in ids])
-            known, word = np.unique(np.concatenate(tokens), return_inverse=True)
-            contexts = np.append(known, START)
-            before = np.roll(word, 1)
-            before[np.cumsum(sizes) - sizes] = len(known)
-            pairs, pair = np.unique(word * len(contexts) + before, return_inverse=True)
-            counts = np.bincount(pair, np.repeat(~held, sizes), len(pairs)).astype(np.uint32)
-            word, before = np.divmod(pairs, len(contexts))
-            spread = np.where(np.isin(known, frequent)[word], contexts[before], np.uint64(0))
-            task = (mix64(known[word] + spread) % np.uint64(tasks)).astype(np.int64)
-            order = np.argsort(task, kind="stable")
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
-            rows = [_tokens_row(chunk, ids, held, sizes, place[pair])]
-            numbers, first = np.unique(task[order], return_index=True)
-            for number, part in zip(numbers, np.split(order, first[1:]), strict=True):
-                own_words, own_word = np.unique(word[part], return_inverse=True)
-                own_contexts, own_context = np.unique(before[part], return_inverse=True)
-                rows.append({"task": number, "chunk": chunk, "known": _pack(known[own_words]), "word": _pack(own_word.astype(np.uint32)),
-                             "contexts": _pack(contexts[own_contexts]), "context": _pack(own_context.astype(np.uint32)),
-                             "counts": _pack(counts[part])})
+            rows = _dealt(chunk, ids, tokens, frequent, tasks)
+            release_memory()
+            yield rows
             chunk += 1
-            yield pd.DataFrame(rows, columns=_DEALT_NAMES)
     return run
 
 
-_PAIRS = "task int, chunk long, known binary, word binary, contexts binary, context binary, counts binary"
+def _tidy(work):
+    """``work`` on two groups of rows, giving back the memory that it took."""
+    def run(rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = work(rows, others)
+        release_memory()
+        return found
+    return run
+
+
+_PAIRS = "task long, chunk long, known binary, word binary, contexts binary, context binary, counts binary"
 _DEALT = _PAIRS + ", tokens binary, sizes binary, held binary, doc_ids binary, nulls binary"
 _PAIRS_NAMES, _DEALT_NAMES = ([column.split()[0] for column in columns.split(", ")] for columns in (_PAIRS, _DEALT))
 
@@ -210,53 +235,51 @@ def average_tables(share: Share, tasks: int, frequent: np.ndarray, frequent_coun
     return found
 
 
-def _shares(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Share]]:
-    parts: dict[int, list[pd.DataFrame]] = {}
-    for batch in batches:
-        for task, rows in batch.groupby("task"):
-            parts.setdefault(int(task), []).append(rows)
-    for task in sorted(parts):
-        rows = pd.concat(parts.pop(task))
-        yield rows, Share.of(rows, task)
+_SUMS = "task long, kind int, key long, n double, tables double, contexts binary, customers binary, seated binary"
+_SUMS_NAMES = [column.split()[0] for column in _SUMS.split(", ")]
+_TOTALS = "task long, key long, customers binary, seated binary"
 
 
-_SUMS = "task int, kind int, key long, n double, tables double, contexts binary, customers binary, seated binary"
-_SUMS_NAMES = [column.split()[0] for column in _SUMS.split(", ")]
-_TOTALS = "task int, contexts binary, customers binary, seated binary"
+def _by_key(contexts: np.ndarray, tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each context's sums are added up, and the contexts' order by that."""
+    key = (mix64(contexts) % np.uint64(tasks)).astype(np.int64)
+    return key, np.argsort(key, kind="stable")
 
 
 def _by_context(share: Share, tasks: int, seated: np.ndarray) -> pd.DataFrame:
     """Customers and ``seated`` of each context, packed by where the context's sums are added up (kind 0)."""
     customers = np.bincount(share.cell_context, share.counts, len(share.contexts))
     seated = np.bincount(share.cell_context, seated, len(share.contexts))
-    key = (mix64(share.contexts) % np.uint64(tasks)).astype(np.int64)
-    order = np.argsort(key, kind="stable")
+    key, order = _by_key(share.contexts, tasks)
     keys, first = np.unique(key[order], return_index=True)
     return pd.DataFrame([(share.seed, 0, k, customers[p].sum(), seated[p].sum(), _pack(share.contexts[p]), _pack(customers[p]), _pack(seated[p]))
                          for k, p in zip(keys, np.split(order, first[1:]), strict=True)], columns=_SUMS_NAMES)
 
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    """Replace each task's sums by the totals of all tasks."""
+    """Replace each task's sums by the totals of all tasks, in the order in which it sent its contexts."""
     lists = _unpack(rows["contexts"], np.uint64)
     contexts, at = np.unique(np.concatenate(lists), return_inverse=True)
     ends = np.cumsum([len(some) for some in lists])[:-1]
     add = lambda name: np.bincount(at, np.concatenate(_unpack(rows[name], np.float64)), len(contexts))[at]
     totals = {name: [_pack(part) for part in np.split(add(name), ends)] for name in ("customers", "seated")}
-    return pd.DataFrame({"task": rows["task"].to_numpy(), "contexts": rows["contexts"].to_numpy(), **totals})
+    return pd.DataFrame({"task": rows["task"].to_numpy(), "key": rows["key"].to_numpy(), **totals})
 
 
-def _totals(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _totals(rows: pd.DataFrame, share: Share, tasks: int) -> tuple[np.ndarray, np.ndarray]:
     """Customers and seated of a share's contexts, in their order."""
-    order = np.argsort(np.concatenate(_unpack(rows["contexts"], np.uint64)))
-    customers, seated = (np.concatenate(_unpack(rows[name], np.float64))[order] for name in ("customers", "seated"))
-    return customers, seated
+    rows, totals = rows.sort_values("key"), np.empty((2, len(share.contexts)))
+    totals[:, _by_key(share.contexts, tasks)[1]] = [np.concatenate(_unpack(rows[name], np.float64)) for name in ("customers", "seated")]
+    return totals[0], totals[1]
 
 
 def _count_cells(tasks: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, share in _shares(batches):
-            yield _by_context(share, tasks, share.counts > 0)
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        share = Share.of(rows, int(rows["task"].iloc[0]))
+        sums = _by_context(share, tasks, share.counts > 0)
+        del share
+        release_memory()
+        return sums
     return run
 
 
@@ -264,7 +287,7 @@ def _count(tasks: int, frequent: np.ndarray, frequent_counts: np.ndarray):
     def run(rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         """Customers and tables by context (kind 0), frequent word (1), and in all, of other words (2); tables by cell (3)."""
         share = Share.of(rows, int(rows["task"].iloc[0]))
-        tables = average_tables(share, tasks, frequent, frequent_counts, _totals(totals)[1])
+        tables = average_tables(share, tasks, frequent, frequent_counts, _totals(totals, share, tasks)[1])
         often = np.isin(share.words, frequent)
         chosen = np.flatnonzero(share.counts * often[share.cell_word])
         keys, at = np.unique(np.searchsorted(frequent, share.words)[share.cell_word[chosen]], return_inverse=True)
@@ -277,12 +300,12 @@ def _count(tasks: int, frequent: np.ndarray, frequent_counts: np.ndarray):
     return run
 
 
-def _score(frequent: np.ndarray, shared):
+def _score(tasks: int, frequent: np.ndarray, shared):
     def run(rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         word_counts, word_tables, distinct, all_tables = shared.value
-        share, own = Share.of(rows, int(rows["task"].iloc[0])), totals["contexts"].isna()
+        share, own = Share.of(rows, int(rows["task"].iloc[0])), totals["customers"].isna()
         tables = _unpack(totals.loc[own, "seated"], np.float32)[0].astype(np.float64)
-        customers, tables_of = _totals(totals[~own])
+        customers, tables_of = _totals(totals[~own], share, tasks)
         count = np.bincount(share.cell_word, share.counts, len(share.words))
         of_word = np.bincount(share.cell_word, tables, len(share.words))
         if len(frequent):
@@ -296,13 +319,13 @@ def _score(frequent: np.ndarray, shared):
                   ) / (STRENGTH + customers[context])
         chance, count = np.log10(chance).astype(np.float32), count[share.cell_word].astype(np.int64)
         ends = np.cumsum([len(_unpack_one(packed, np.uint32)) for packed in rows["word"]])[:-1]
-        return pd.DataFrame({"chunk": rows["chunk"].to_numpy(), "task": share.seed,
+        return pd.DataFrame({"home": -1 - rows["chunk"].to_numpy(), "task": share.seed,
                              "chance": [_pack(chance[part]) for part in np.split(share.cell, ends)],
                              "count": [_pack(count[part]) for part in np.split(share.cell, ends)]})
     return run
 
 
-_SCORED = "chunk long, task int, chance binary, count binary"
+_SCORED = "home long, task long, chance binary, count binary"
 
 
 def _sum_chunk(pairs: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
@@ -341,12 +364,12 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     frequent, often = frequent[order], np.array([row.n for row in rows], np.float64)[order]
 
     tasks = max(1, math.ceil(total / TASK_WORDS))
-    chunks = materialize(texts.mapInPandas(_deal(frequent, tasks), _DEALT))
-    dealt = chunks.where("task >= 0").select(_PAIRS_NAMES).repartition(tasks, "task")
+    chunks = store_by(texts.mapInPandas(_deal(frequent, tasks), _DEALT), "task", tasks)
+    dealt = chunks.where("task >= 0").select(_PAIRS_NAMES)
     add_up = lambda sums: sums.where("kind = 0").groupBy("key").applyInPandas(_add_up, _TOTALS)
     with_totals = lambda totals: dealt.groupBy("task").cogroup(totals.groupBy("task"))
-    cells = add_up(dealt.mapInPandas(_count_cells(tasks), _SUMS))
-    counted = materialize(with_totals(cells).applyInPandas(_count(tasks, frequent, often), _SUMS))
+    cells = add_up(dealt.groupBy("task").applyInPandas(_count_cells(tasks), _SUMS))
+    counted = materialize(with_totals(cells).applyInPandas(_tidy(_count(tasks, frequent, often)), _SUMS))
     sums = (counted.where("kind < 3").groupBy("kind", F.when(F.col("kind") == 1, F.col("key")).otherwise(0))
             .agg(F.sum("n"), F.sum("tables")).collect())
     totals = np.zeros((2, len(frequent)))  # by frequent word: customers, tables
@@ -357,11 +380,11 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     trained, all_tables = (int(sum(r[2] for r in sums if r[0] == 0)), sum(r[3] for r in sums if r[0] == 0))
 
     shared = spark.sparkContext.broadcast((*totals, distinct, all_tables))
-    known = add_up(counted).unionByName(counted.where("kind = 3").select("task", "contexts", "customers", "seated"))
-    scored = with_totals(known).applyInPandas(_score(frequent, shared), _SCORED)
-    documents = chunks.where("task < 0").select("chunk", "tokens", "sizes", "held", "doc_ids", "nulls")
-    whole = scored.groupBy("chunk").cogroup(documents.groupBy("chunk")).applyInPandas(
-        _sum_chunk, "doc_id long, held_out boolean, n_tokens long, n_known long, counts_score double, score double")
+    known = add_up(counted).unionByName(counted.where("kind = 3").select("task", "key", "customers", "seated"))
+    scored = with_totals(known).applyInPandas(_tidy(_score(tasks, frequent, shared)), _SCORED)
+    documents = chunks.where("task < 0").select("task", "tokens", "sizes", "held", "doc_ids", "nulls")
+    whole = scored.groupBy("home").cogroup(documents.groupBy("task")).applyInPandas(
+        _tidy(_sum_chunk), "doc_id long, held_out boolean, n_tokens long, n_known long, counts_score double, score double")
     return whole.select(
         F.col("doc_id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
         (F.col("counts_score") - F.col("n_tokens") * math.log10(trained + distinct + 1)).alias("base_score"), "score",

@@ -68,5 +68,14 @@ def test_seating_follows_the_restaurant_process():
         assert got.mean() == pytest.approx(np.mean(want), rel=0.08)
 
 
+def test_pairs_and_documents_are_stored_once(spark, capsys):
+    """Only sums by context, totals by task and probabilities by chunk are shuffled for the scores."""
+    scores = lm.score_documents(spark.createDataFrame([(i, "some words") for i in range(20)], "doc_id long, text string"))
+    capsys.readouterr()
+    scores.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 3
+    assert scores.count() == 20
+
+
 def test_empty_table(spark):
     assert lm.score_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
