@@ -1,13 +1,14 @@
 """Context-mixing range coder for sequences of token ids (numpy).
 
-A sequence is cut into blocks. Every block starts from the same reset state
-and is decoded on its own; blocks are coded side by side, one array element
-each, so the cost of Python is shared by all of them.
-
-For each id, order-2 and order-1 contexts predict the id that followed them
-last, with a confidence. How often each kind of prediction held at the present
-confidences sets its share of the interval; the rest belongs to the order-0
-distribution of all ids. The id's interval narrows the range coder's state.
+A first pass learns which id follows each id, and each pair of ids, most often.
+What pays for its place is stored with the sequence, so that coding itself only
+looks up and every block can be decoded on its own. Blocks are coded side by
+side, one array element each, so the cost of Python is shared by all of them.
+
+For each id, the order-2 and the order-1 context predict one id each. How often
+such predictions held, by how far both contexts are to be trusted, sets their
+shares of the interval; the rest belongs to the order-0 distribution of the ids
+that neither predicted. The id's interval narrows the range coder's state.
 """
 
 from __future__ import annotations
@@ -17,74 +18,84 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK = 1024
-_SLOTS = 10          # bits of a context table's index
-_MIX = 12            # bits of the shares of the three orders
+BLOCK = 512
+#: A prediction is stored if it holds so often: each takes a few bytes and saves about one each time.
+_PAYS = 4
+_STATES = 128        # trust in either context, 0 to 7, and whether both predict the same id
 _LOW32 = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
 
 
 @dataclass
 class CodedIds:
-    """Coded sequence: order-0 distribution, and per block a size, checksum and words."""
+    """Coded sequence: order-0 distribution, predictions and their shares, and per block a size, checksum and words."""
 
     count: int
     ids: bytes
     shares: bytes
+    followers: bytes
+    mix: bytes
     words: bytes
     checksums: bytes
     payload: bytes
 
 
-class _Model:
-    """Predictions of one id per block, all blocks at once."""
-
-    def __init__(self, blocks: int):
-        # An entry is an id times four plus the confidence in it, 0 to 3.
-        self.tables = np.zeros((2, blocks << _SLOTS), np.int32)
-        self.row = np.arange(blocks, dtype=np.int64)
-        self.states = blocks * 20
-        self.held = np.ones(3 * self.states, np.float32)
-        self.before = np.zeros((2, blocks), np.int64)
-
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Shares of the order-2 and the order-1 guess, out of 2 ** _MIX."""
-        one, two = self.before[0, :n], self.before[1, :n]
-        mask, base = (1 << _SLOTS) - 1, self.row[:n] << _SLOTS
-        self.at = base + ((one * 40503 >> 4) & mask), base + ((one * 668265263 + two * 374761393 >> 13) & mask)
-        self.seen = [table.take(at, mode="clip") for table, at in zip(self.tables, self.at, strict=True)]
-        self.g1, self.g2 = (seen >> 2 for seen in self.seen)
-        trust1, trust2 = (seen & 3 for seen in self.seen)
-        trust1[self.g1 == self.g2] = 4
-        self.state = self.row[:n] * 20 + (trust2 * 5 + trust1)
-        two, one, none = (self.held.take(self.state + k * self.states, mode="clip") for k in range(3))
-        self.total = two + one + none
-        scale = np.float32((1 << _MIX) - 6) / self.total
-        return (two * scale).astype(np.int32) + 1, (one * scale).astype(np.int32) + 1
-
-    def learn(self, n: int, ids: np.ndarray, order: np.ndarray) -> None:
-        """order: 0 where the order-2 guess held, 1 for order 1, 2 for neither."""
-        at = self.state + order * self.states
-        self.held[at] = self.held.take(at, mode="clip") + 24
-        full = self.state[self.total > 4000]
-        for k in range(3 if len(full) else 0):
-            self.held[full + k * self.states] = np.ceil(self.held[full + k * self.states] / 2)
-        fresh = ids << 2
-        for table, at, seen, guess in zip(self.tables, self.at, self.seen, (self.g1, self.g2), strict=True):
-            trust = seen & 3
-            change = np.where(guess == ids, trust < 3, np.where(trust > 1, -1, fresh - seen))
-            table[at] = seen + change
-        self.before[1, :n] = self.before[0, :n]
-        self.before[0, :n] = ids
-
-
-def _shares(counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """Counts scaled to a power of two in total, at least 1 each."""
-    bits = max(18, int(len(counts)).bit_length() + 1)
-    room = (1 << bits) - len(counts)
-    shares = (counts * (room / max(1, counts.sum()))).astype(np.int64) + 1
-    shares[np.argmax(shares)] += (1 << bits) - shares.sum()
-    return shares, bits
+def _pack(values: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers, all first bytes before all second ones, which compresses better."""
+    return zlib.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _pair_bits(count: int) -> int:
+    """Bits of an index into the order-2 predictions of a sequence."""
+    return min(18, max(8, count.bit_length() - 3))
+
+
+def _pair(one: np.ndarray, two: np.ndarray, bits: int) -> np.ndarray:
+    """Place of the last id and the one before it among the order-2 predictions."""
+    return (one * np.uint32(0x9E3779B1) + two * np.uint32(0x85EBCA6B)) >> np.uint32(32 - bits)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+
+
+def _followers(contexts: np.ndarray, ranks: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """For each context the rank that follows it most often, times 8, plus 1 to 7 for how often; 0 if it doesn't pay."""
+    pairs = np.sort(contexts.astype(np.int64) << bits | ranks)
+    firsts = _changes(pairs)
+    counts, pairs = np.diff(firsts, append=len(pairs)), pairs[firsts]
+    found = pairs >> bits
+    firsts = _changes(found)
+    best = np.maximum.reduceat(counts << bits | pairs & (1 << bits) - 1, firsts)
+    held, total = best >> bits, np.add.reduceat(counts, firsts)
+    pays = held >= _PAYS
+    table = np.zeros(size, np.uint32)
+    table[found[firsts[pays]]] = ((best & (1 << bits) - 1) << 3 | 1 + held * 6 // total)[pays]
+    return table
+
+
+def _state(seen2: np.ndarray, seen1: np.ndarray) -> np.ndarray:
+    """Which shares hold for these two predictions."""
+    return (seen2 & 7) << 3 | seen1 & 7 | ((seen2 ^ seen1) < 8).astype(np.uint32) << 6
+
+
+def _shares(counts: np.ndarray, bits: int) -> np.ndarray:
+    """Counts of each row scaled to 2 ** bits in total, at least 1 each."""
+    room = (1 << bits) - counts.shape[1]
+    shares = (counts * (room / np.maximum(1, counts.sum(1, keepdims=True)))).astype(np.int64) + 1
+    shares[np.arange(len(shares)), shares.argmax(1)] += (1 << bits) - shares.sum(1)
+    return shares
+
+
+def _bits(known: int) -> tuple[int, int]:
+    """Bits of the order-0 shares and of the shares of the orders, 32 at most together."""
+    fine = max(18, known.bit_length() + 1)
+    return fine, min(12, 32 - fine)
 
 
 def _renew(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,57 +108,72 @@ def _renew(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return due, part >> _32
 
 
-def _part(order: np.ndarray, two: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the share of each block's order begins, and how wide it is."""
-    ends = np.stack([np.zeros_like(two), two, two + one, np.full_like(two, 1 << _MIX)]).ravel()
-    at = order * len(two) + np.arange(len(two))
-    begin = ends.take(at, mode="clip")
-    return begin.astype(np.uint64), (ends.take(at + len(two), mode="clip") - begin).astype(np.uint64)
+def _ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids, ascending, and the place of each id among them."""
+    top = int(ids.max())
+    if top > 4 * len(ids) + (1 << 16):
+        known, ranks = np.unique(ids, return_inverse=True)
+        return known, ranks.astype(np.uint32)
+    met = np.zeros(top + 1, bool)
+    met[ids] = True
+    return np.flatnonzero(met), (np.cumsum(met, dtype=np.uint32) - np.uint32(1))[ids]
+
+
+def _by_step(values: np.ndarray, blocks: int) -> np.ndarray:
+    """One row for each place in a block, with one column for each block."""
+    grid = np.zeros(blocks * BLOCK, values.dtype)
+    grid[:len(values)] = values
+    return np.ascontiguousarray(grid.reshape(blocks, BLOCK).T)
 
 
 def encode_ids(ids: np.ndarray) -> CodedIds:
     """Code ids (unsigned, up to 32 bits)."""
-    known = np.unique(ids)
-    ranks = np.searchsorted(known, ids).astype(np.int32)
     count, blocks = len(ids), -(-len(ids) // BLOCK)
     if not count:
-        return CodedIds(0, b"", b"", b"", b"", b"")
-    shares, bits = _shares(np.bincount(ranks))
-    starts = (np.cumsum(shares) - shares).astype(np.uint64)
-    shares64, fine = shares.astype(np.uint64), np.uint64(bits)
-    grid = np.zeros((blocks, BLOCK), np.int32)
-    grid.ravel()[:count] = ranks
-    grid = np.ascontiguousarray(grid.T)
-    del ranks
-    model = _Model(blocks)
+        return CodedIds(0, b"", b"", b"", b"", b"", b"", b"")
+    known, ranks = _ranked(ids)
+    fine, coarse = _bits(len(known))
+    one, two = np.zeros((2, count), np.uint32)
+    one[1:], two[2:] = ranks[:-1], ranks[:-2]
+    one[::BLOCK] = two[::BLOCK] = two[1::BLOCK] = 0
+    pair, bits = _pair(one, two, _pair_bits(count)), len(known).bit_length()
+    singles, pairs = _followers(one, ranks, len(known), bits), _followers(pair, ranks, 1 << _pair_bits(count), bits)
+    seen1, seen2 = singles[one], pairs[pair]
+    state = _state(seen2, seen1)
+    del one, two, pair
+    # 0 where the order-2 prediction holds, 1 for order 1, 2 for neither.
+    order = (seen2 >> 3 != ranks) * (np.uint8(1) + (seen1 >> 3 != ranks))
+    del seen1, seen2
+    at = state * np.uint32(3) + order
+    mix = _shares(np.bincount(at, minlength=3 * _STATES).reshape(-1, 3), coarse)
+    rest = np.flatnonzero(order == 2)
+    shares = _shares(np.bincount(ranks[rest], minlength=len(known))[None], fine)[0]
+    begin = ((np.cumsum(mix, 1) - mix).ravel() << fine).astype(np.uint32)[at]
+    width = (mix.ravel() << fine).astype(np.uint32)[at]
+    part, rank = mix.astype(np.uint32)[:, 2][state[rest]], ranks[rest]
+    begin[rest] += part * (np.cumsum(shares) - shares).astype(np.uint32)[rank]
+    width[rest] = part * shares.astype(np.uint32)[rank]
+    del at, order, state, rest, part, rank, ranks
+    begin, width = _by_step(begin, blocks), _by_step(width, blocks)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, ~np.uint64(0))
     out, sizes = np.empty((blocks, BLOCK + 4), np.uint32), np.zeros(blocks, np.int64)
-    last = count - (blocks - 1) * BLOCK
+    last, total = count - (blocks - 1) * BLOCK, np.uint64(fine + coarse)
     for t in range(min(BLOCK, count)):
-        n = blocks if t < last else blocks - 1
-        x, lo, sp = grid[t, :n], low[:n], span[:n]
-        two, one = model.predict(n)
-        miss2 = x != model.g2
-        order = miss2 * (1 + (x != model.g1))
-        step = sp >> np.uint64(_MIX)
-        begin, width = _part(order, two, one)
-        lo += step * begin
-        sp[:] = step * width
-        rest = np.flatnonzero(order == 2)
-        step, rank = sp[rest] >> fine, x[rest]
-        lo[rest] += step * starts[rank]
-        sp[rest] = step * shares64[rank]
+        n = blocks - (t >= last)
+        lo, sp = low[:n], span[:n]
+        sp >>= total
+        lo += sp * begin[t, :n]
+        sp *= width[t, :n]
         due, word = _renew(lo, sp)
         out[due, sizes[due]] = word
         sizes[due] += 1
-        model.learn(n, x, order)
     for part in (low >> _32, low & _LOW32):
         out[np.arange(blocks), sizes] = part
         sizes += 1
     ids32 = np.ascontiguousarray(ids, "<u4")
     sums = [zlib.crc32(ids32[i:i + BLOCK]) for i in range(0, count, BLOCK)]
     return CodedIds(
-        count, zlib.compress(known.astype("<u4").tobytes(), 1), zlib.compress(shares.astype("<u4").tobytes(), 1),
+        count, _pack(np.diff(known, prepend=0)), _pack(shares), _pack(np.concatenate([singles, pairs])), _pack(mix.ravel()),
         sizes.astype("<u4").tobytes(), np.array(sums, "<u4").tobytes(),
         out[np.arange(BLOCK + 4) < sizes[:, None]].astype("<u4").tobytes())
 
@@ -157,44 +183,49 @@ def decode_ids(coded: CodedIds) -> np.ndarray:
     count, blocks = coded.count, -(-coded.count // BLOCK)
     if not count:
         return np.empty(0, np.uint32)
-    known = np.frombuffer(zlib.decompress(coded.ids), "<u4")
-    shares = np.frombuffer(zlib.decompress(coded.shares), "<u4").astype(np.int64)
-    starts = (np.cumsum(shares) - shares).astype(np.uint64)
-    shares64, fine = shares.astype(np.uint64), np.uint64(int(shares.sum()).bit_length() - 1)
-    rank_at = np.repeat(np.arange(len(known), dtype=np.int32), shares)
+    known = np.cumsum(_unpack(coded.ids), dtype=np.uint32)
+    shares, mix = _unpack(coded.shares), _unpack(coded.mix).reshape(-1, 3)
+    fine, coarse = _bits(len(known))
+    starts, rank_at = np.cumsum(shares, dtype=np.uint32) - shares, np.repeat(np.arange(len(known), dtype=np.uint32), shares)
+    singles, pairs = np.split(_unpack(coded.followers), [len(known)])
+    parts = mix.astype(np.int64)
+    # Where the share of each order begins, and how wide it is.
+    begins, widths = ((np.cumsum(parts, 1) - parts) << fine).ravel(), (parts << fine).ravel()
     sizes = np.frombuffer(coded.words, "<u4").astype(np.int64)
     words = np.concatenate([np.frombuffer(coded.payload, "<u4"), np.zeros(4, np.uint32)]).astype(np.uint64)
     at = np.cumsum(sizes) - sizes
     code = (words[at] << _32) | words[at + 1]
     at += 2
-    model = _Model(blocks)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, ~np.uint64(0))
-    grid = np.zeros((BLOCK, blocks), np.int32)
-    last = count - (blocks - 1) * BLOCK
-    top = np.uint64((1 << _MIX) - 1)
+    one, two = np.zeros((2, blocks), np.uint32)
+    grid = np.zeros((BLOCK, blocks), np.uint32)
+    last, total, bits = count - (blocks - 1) * BLOCK, np.uint64(fine + coarse), _pair_bits(count)
+    top = np.uint64((1 << fine + coarse) - 1)
     for t in range(min(BLOCK, count)):
-        n = blocks if t < last else blocks - 1
-        lo, sp = low[:n], span[:n]
-        two, one = model.predict(n)
-        step = sp >> np.uint64(_MIX)
-        place = np.minimum((code[:n] - lo) // step, top).astype(np.int64)
-        miss2 = place >= two
-        order = miss2 * (1 + (place >= two + one))
-        begin, width = _part(order, two, one)
-        lo += step * begin
-        sp[:] = step * width
-        x = np.where(miss2, model.g1, model.g2)
-        rest = np.flatnonzero(order == 2)
-        step = sp[rest] >> fine
-        place = np.minimum((code[rest] - lo[rest]) // step, np.uint64(len(rank_at) - 1))
-        rank = x[rest] = rank_at[place.astype(np.int64)]
-        lo[rest] += step * starts[rank]
-        sp[rest] = step * shares64[rank]
+        n = blocks - (t >= last)
+        lo, sp, one, two = low[:n], span[:n], one[:n], two[:n]
+        seen1, seen2 = singles.take(one, mode="clip"), pairs.take(_pair(one, two, bits), mode="clip")
+        state = _state(seen2, seen1)
+        sp >>= total
+        place = np.minimum((code[:n] - lo) // sp, top).astype(np.int64)
+        state *= np.uint32(3)
+        miss2, miss = place >= begins.take(state + np.uint32(1), mode="clip"), place >= begins.take(state + np.uint32(2), mode="clip")
+        order = state + miss2 + miss
+        begin, width = begins.take(order, mode="clip"), widths.take(order, mode="clip")
+        x = np.where(miss2, seen1, seen2) >> np.uint32(3)
+        rest = np.flatnonzero(miss)
+        first, part = begin.take(rest), width.take(rest) >> fine
+        # Both numbers are small enough for this division to be exact.
+        rank = x[rest] = rank_at.take(((place.take(rest) - first) / part).astype(np.int64), mode="clip")
+        begin[rest] = first + part * starts.take(rank)
+        width[rest] = part * shares.take(rank)
+        lo += sp * begin.view(np.uint64)
+        sp *= width.view(np.uint64)
         due, _ = _renew(lo, sp)
         code[due] = (code[due] << _32) | words[np.minimum(at[due], len(words) - 1)]
         at[due] += 1
         grid[t, :n] = x
-        model.learn(n, x, order)
+        one, two = x, one
     ids = known[np.ascontiguousarray(grid.T).ravel()[:count]]
     for i, (start, due) in enumerate(zip(range(0, count, BLOCK), np.frombuffer(coded.checksums, "<u4"), strict=True)):
         if zlib.crc32(ids[start:start + BLOCK]) != due:

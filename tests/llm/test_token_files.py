@@ -29,6 +29,13 @@ def test_repetition_is_cheap_and_damage_is_found():
         id_coder.decode_ids(replace(coded, payload=bytes(bad)))
 
 
+def test_repetition_far_apart_is_cheap():
+    ids = np.tile(np.random.default_rng(1).permutation(3_000).astype(np.uint32), 20)
+    coded = id_coder.encode_ids(ids)
+    assert (id_coder.decode_ids(coded) == ids).all()
+    assert sum(len(part) for part in vars(coded).values() if isinstance(part, bytes)) < len(ids) / 2
+
+
 def test_files_hold_the_tokenizers_ids(spark, scratch, monkeypatch):
     from tokenizers import Tokenizer
 
@@ -57,6 +64,31 @@ def test_forgotten_pieces_are_encoded_again(monkeypatch):
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids and lengths.tolist() == [len(ids), 0]
 
 
+def test_new_words_of_many_texts_are_encoded_at_once():
+    encoder = token_files.PieceEncoder(tokenizer_json())
+    tokenizer, calls = encoder.tokenizer, []
+
+    class Counted:
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(tokenizer, name)
+
+    encoder.tokenizer = Counted()
+    texts = [f"{'abcdefghij'[i % 10] * (1 + i // 10)} word, {i}" for i in range(300)]
+    batches = [pa.RecordBatch.from_pydict({"id": [i], "text": [text]}) for i, text in enumerate(texts)]
+    found = [encoder.encode(docs.column("text")) for docs in token_files._portions(iter(batches))]
+    assert [i for ids, _ in found for i in ids] == [i for text in texts for i in tokenizer.encode(text, add_special_tokens=False).ids]
+    assert len(calls) <= 3
+
+
+def test_portions_keep_all_rows_in_order(monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_BYTES", 10)
+    texts = ["abc", None, "", "defghijklmnopqrstuvwxyz", "12345", "67890", "x", None]
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(some, pa.string())}) for some in (texts[:5], [], texts[5:])]
+    portions = [part.column("text").to_pylist() for part in token_files._portions(iter(batches))]
+    assert portions == [texts[:4], texts[4:6], texts[6:]]
+
+
 def test_empty_table(spark, scratch):
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/none", tokenizer_json(), 2)
     assert token_files.read_token_files(spark, f"{scratch}/none").collect() == []
