leaderboard_from_log: parse the log once and leave its lines in place

Symptom: the leaderboard job read and parsed its whole log twice, for the quarantine and for ranking, and sorted all lines by file name each time.
Evidence: for a log of 3.6 million lines, both passes scanned all of them; the second shuffled 110 MB only to find where each line's file starts in the log, and parsing took over half of the CPU time.
Fix: parsed lines are stored on disk once and both results read them there; the list of files, one row per file, is broadcast instead of joined by a shuffle.
Effect: at 1 GB of input CPU 1408 -> 892 s, shuffle 2.38 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 7.47 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 92 -> 92 MB; at 6 GB of input CPU 5530 -> 3354 s, shuffle 14.17 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 48.13 -> 46.06 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 170 -> 137 MB; with hot keys, at 1 GB of input CPU 1334 -> 963 s, shuffle 2.30 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 7.31 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 92 -> 92 MB.

@@ -197,14 +197,15 @@ def run_hot_items_job(spark: SparkSession, csv_path: str, output: str, quarantin
     ``quarantine``, takes arrival order from the files' order and line
     positions, and writes the ranked rows to ``output`` (parquet).
     """
-    from eventide.sources.csv import read_behavior_csv
+    from eventide.sources.csv import parse_behavior_csv, read_behavior_csv
 
-    rows, bad = read_behavior_csv(spark, csv_path, with_arrival=True)
+    # The quarantine reads the lines once and ranking several times.
+    lines = parse_behavior_csv(spark, csv_path, with_arrival=True).persist(StorageLevel.DISK_ONLY)
+    rows, bad = read_behavior_csv(spark, csv_path, with_arrival=True, parsed=lines)
     bad.write.parquet(quarantine)
-    rows = rows.persist(StorageLevel.DISK_ONLY)  # ranking reads the lines several times
     top = rank_hot_items(rows, order=("arrival_byte", "arrival_row"))
     top.write.parquet(output)
-    rows.unpersist()
+    lines.unpersist()
     return spark.read.parquet(output)
 
 

@@ -36,7 +36,23 @@ def _parse(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("__ok", F.coalesce(ok, F.lit(False)))
 
 
-def read_behavior_csv(spark: SparkSession, path: str, with_arrival: bool = False) -> tuple[DataFrame, DataFrame]:
+def parse_behavior_csv(spark: SparkSession, path: str, with_arrival: bool = False) -> DataFrame:
+    """Every line of the log with its fields, and its text in ``raw_line`` if it did not parse.
+
+    `read_behavior_csv` tells what ``with_arrival`` adds.
+    """
+    configure_session(spark)
+    # Without this, files beside a partition folder such as dt=1 are passed over.
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    if with_arrival:
+        lines = _with_arrival_order(spark, path, lines)
+    extra = ["arrival_byte", "arrival_row"] if with_arrival else []
+    return _parse(lines).select(*[F.col(f"__row.{f.name}").alias(f.name) for f in BEHAVIOR_CSV.fields],
+                                F.when(~F.col("__ok"), F.col("value")).alias("raw_line"), *extra)
+
+
+def read_behavior_csv(spark: SparkSession, path: str, with_arrival: bool = False,
+                      parsed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Rows of the log and the quarantined lines ``(raw_line)`` that did not parse.
 
     With ``with_arrival`` each row also gets its position in the log:
@@ -45,17 +61,14 @@ def read_behavior_csv(spark: SparkSession, path: str, with_arrival: bool = False
     with the line's place inside that split). Together they order lines as the
     files list them, which is the arrival order of a log landed in named
     chunks, in one folder or in nested ones.
+
+    Each result parses the log when it is used. A caller that uses both can
+    persist what `parse_behavior_csv` gives and pass it as ``parsed``.
     """
-    configure_session(spark)
-    # Without this, files beside a partition folder such as dt=1 are passed over.
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    if with_arrival:
-        lines = _with_arrival_order(spark, path, lines)
-    parsed = _parse(lines)
-    extra = ["arrival_byte", "arrival_row"] if with_arrival else []
-    rows = parsed.filter("__ok").select(*[F.col(f"__row.{f.name}").alias(f.name) for f in BEHAVIOR_CSV.fields],
-                                        *extra)
-    bad = parsed.filter(~F.col("__ok")).select(F.col("value").alias("raw_line"), *extra)
+    if parsed is None:
+        parsed = parse_behavior_csv(spark, path, with_arrival)
+    rows = parsed.filter(F.col("raw_line").isNull()).drop("raw_line")
+    bad = parsed.filter(F.col("raw_line").isNotNull()).drop(*[f.name for f in BEHAVIOR_CSV.fields])
     return rows, bad
 
 
@@ -69,7 +82,7 @@ def file_starts(sizes: dict[str, int]) -> dict[str, int]:
 
 
 def _with_arrival_order(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
-    # Names and sizes only, one row per file; no content is read.
+    # Names and sizes only, one row per file; no content is read. Broadcast, so that no line is moved to find its file.
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
               .select("_metadata.file_path", "_metadata.file_size").collect())
     starts = file_starts({f.file_path: f.file_size for f in listed})
@@ -77,7 +90,7 @@ def _with_arrival_order(spark: SparkSession, path: str, lines: DataFrame) -> Dat
     tagged = lines.select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("block_start"),
                           F.monotonically_increasing_id().alias("arrival_row"))
     known = F.when(F.col("file_start").isNull(), F.raise_error(F.concat(F.lit("no place in the log for "), "file_path")).cast("long"))
-    return tagged.join(files, "file_path", "left").select(
+    return tagged.join(F.broadcast(files), "file_path", "left").select(
         "value", known.otherwise(F.col("file_start") + F.col("block_start")).alias("arrival_byte"), "arrival_row")
 
 
