@@ -221,9 +221,14 @@ def run_login_monitor_job(spark: SparkSession, base_dir: str, outbox: str, quara
     quarantined_bodies(drop_redeliveries(msgs)).write.parquet(quarantine)
 
 
-def placed_logins(messages: DataFrame) -> DataFrame:
-    """Decoded logins that have a user, a place and a time."""
-    return decoded_logins(messages).filter(F.col("is_valid")).select(
+def placed_logins(messages: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
+    """Decoded logins that have a user, a place and a time.
+
+    Conditions on fields that are not stored yet decode the body again, each by
+    itself. A caller that persists the decoded messages can pass them as ``decoded``.
+    """
+    decoded = decoded_logins(messages) if decoded is None else decoded
+    return decoded.filter(F.col("is_valid")).select(
         "delivery_seq", F.col("id").alias("login_id"), "user_id", "address", "login_time").dropna(subset=["user_id", "address", "login_time"])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.plans.logins import place_changes, placed_logins
+from eventide.plans.logins import decoded_logins, place_changes, placed_logins
 from eventide.schemas import LOGIN_MESSAGES
 from eventide.session import configure_session
 from eventide.streaming.keyed import KeyedTable
@@ -40,7 +40,10 @@ class AccountTakeoverStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        logins = placed_logins(self.redeliveries.kept(batch, batch_id)).persist()
+        kept = self.redeliveries.kept(batch, batch_id)
+        # Stored before any condition on its fields, so that each body is decoded once.
+        decoded = decoded_logins(kept).select("delivery_seq", "is_valid", "id", "user_id", "address", "login_time").persist()
+        logins = placed_logins(kept, decoded)
         # A user's stored login comes before all new ones, so it is compared with the first of them and never alerts itself.
         stored = self.last.stored(logins, batch_id).join(logins.select("user_id").distinct(), "user_id", "left_semi")
         known = stored.select(LOGIN_SCHEMA.names).unionByName(logins).persist()
@@ -49,8 +52,8 @@ class AccountTakeoverStream:
             self.last.merge(last_logins(logins), batch_id, last_logins)
             self.redeliveries.commit(batch, batch_id)
         finally:
-            for kept in (known, logins, batch):
-                kept.unpersist()
+            for frame in (known, decoded, batch):
+                frame.unpersist()
 
     def alerts(self) -> DataFrame:
         return read_output(self.spark, self.output, ALERT_SCHEMA)

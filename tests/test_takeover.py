@@ -8,6 +8,7 @@ import random
 
 from eventide.plans.logins import drop_redeliveries, place_changes, placed_logins
 from eventide.schemas import LOGIN_MESSAGES
+from eventide.streaming import takeover
 from eventide.streaming.takeover import AccountTakeoverStream
 
 
@@ -30,3 +31,28 @@ def test_equal_to_the_batch_form(spark, scratch):
                 job.process(spark.createDataFrame(rows[start:end], LOGIN_MESSAGES), number)
             start = end
         assert sorted(map(tuple, job.alerts().collect())) == expected
+
+
+def test_bodies_are_decoded_before_any_condition_on_them(spark, scratch, monkeypatch):
+    def message(seq, user, place, body=None):
+        at = dt.datetime(2026, 1, 1, 12, seq)
+        body = body or json.dumps({"id": str(seq), "userId": user, "address": place, "loginTime": at.strftime("%b %d, %Y %I:%M:%S %p")})
+        known = {"delivery_seq": seq, "delivered_at": at, "body": body}  # no correlation id, so copies are kept
+        return tuple(known.get(field.name) for field in LOGIN_MESSAGES)
+
+    plans = []
+
+    def watched(logins):
+        plans.append(logins._jdf.queryExecution().executedPlan().toString())
+        return place_changes(logins)
+
+    monkeypatch.setattr(takeover, "place_changes", watched)
+    job = AccountTakeoverStream(spark, f"{scratch}/alerts", f"{scratch}/state", buckets=4)
+    first = [message(1, "u", "Oslo"), message(2, "u", None), message(3, None, "Rome"), message(4, "", "Rome"), message(5, "u", "Rome", "{broken")]
+    twice = [message(6, "u", "Rome")] * 2
+    for number, rows in enumerate([first, [], twice, [message(7, "u", "Oslo"), message(8, "", "rome")]]):
+        job.process(spark.createDataFrame(rows, LOGIN_MESSAGES), number)
+    assert sorted((r.delivery_seq, r.previous_seq) for r in job.alerts().collect()) == [(6, 1), (7, 6), (8, 4)]
+    assert "from_json" in plans[0]
+    # A condition on a field that is not stored would decode the body again.
+    assert not [line for plan in plans for line in plan.splitlines() if "Filter" in line and "from_json" in line]
