@@ -26,6 +26,8 @@ from eventide.schemas import USER_BEHAVIOR
 from eventide.session import configure_session
 from eventide.streaming.state import END_PARTITION, VersionedTable, read_output, write_batch
 
+# What the leaderboard reads of each line.
+LINE_COLUMNS = ["seq", "ts_sec", "item_id", "behavior"]
 OPEN_SCHEMA = T.StructType([
     T.StructField("window_start_ms", T.LongType()), T.StructField("window_end_ms", T.LongType()),
     T.StructField("item_id", T.LongType()), T.StructField("view_count", T.LongType())])
@@ -66,8 +68,7 @@ class HotItemsStream:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         row = self.clock.latest_before(batch_id).first()
         carried = None if row is None else row["max_event_ms"]
-        lines = batch.select("seq", "ts_sec", "item_id", "behavior").withColumn(
-            "event_ms", F.col("ts_sec") * F.lit(1000))
+        lines = batch.select(LINE_COLUMNS).withColumn("event_ms", F.col("ts_sec") * F.lit(1000))
         stats = lines.agg(F.max("event_ms").alias("m"), F.count(F.lit(1)).alias("n")).first()
         if not stats["n"]:
             return
@@ -77,7 +78,9 @@ class HotItemsStream:
         fresh = count_slots(arrivals.filter(F.col("behavior") == "pv"), ["item_id"], {"view_count": F.count("*")},
                             "event_ms", self.size_ms, self.slide_ms, "prev_max_ms", within=ARRIVAL_BUCKET)
         held = self._as_slots(self.open.latest_before(batch_id))
-        merged = merge_slots(held.unionByName(fresh.drop(ARRIVAL_BUCKET)), ["item_id"], ["view_count"]).persist()
+        # Merging makes two rows of each slot and needs those of an item together, so slots are brought together first.
+        slots = held.unionByName(fresh.drop(ARRIVAL_BUCKET)).repartition("item_id")
+        merged = merge_slots(slots, ["item_id"], ["view_count"]).persist()
         now = stats["m"] if carried is None else max(carried, stats["m"])
         # A window closes once the largest event time reaches its end.
         last_closed = (now - self.size_ms) // self.slide_ms
@@ -115,7 +118,7 @@ def run_hot_items_stream(spark: SparkSession, source: str, output: str, checkpoi
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(job.process)
+    writer = stream.select(LINE_COLUMNS).writeStream.option("checkpointLocation", checkpoint).foreachBatch(job.process)
     if live_every:
         return writer.trigger(processingTime=live_every).start()
     query = writer.trigger(availableNow=True).start()
